@@ -1,0 +1,26 @@
+"""Joins of the order fact table to its dimensions.
+
+A dimension is broadcast only when its row count, checked on the base
+dimension table, is under a limit; beyond it the join is left to Spark's
+planner (sort-merge join, with adaptive execution splitting skewed keys such
+as a hot driver or the NULL key).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, size_source: DataFrame | None = None,
+                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint on ``dim`` when ``size_source`` (or ``dim``) has at most ``limit`` rows.
+
+    ``size_source`` lets a caller count the cheap base table whose row count
+    bounds ``dim`` (an enriched dimension has one row per base row).
+    """
+    rows = (size_source if size_source is not None else dim).count()
+    return F.broadcast(dim) if rows <= limit else dim
