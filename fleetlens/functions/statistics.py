@@ -29,8 +29,8 @@ def pearson_r(sxx: Column, syy: Column, sxy: Column) -> Column:
     Clamped to [-1, 1] against rounding in the moments.
     """
     denom = F.sqrt(sxx * syy)
-    r = F.when(denom > 0, sxy / denom)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    r = sxy / denom
+    return F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def two_sided_p(r: Column, n: Column) -> Column:
