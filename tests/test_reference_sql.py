@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlens.plans import jobs
+from fleetlens.plans import jobs, pipelines
 from fleetlens.reference_sql import reference_sql
 from tests.compare import check_query
 
 SQL = reference_sql()
 
 
+def query(name):
+    return getattr(jobs, name, None) or getattr(pipelines, name)
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_small(spark, sf_small, name):
-    check_query(spark, getattr(jobs, name), SQL[name], sf_small)
+    check_query(spark, query(name), SQL[name], sf_small)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_odd(spark, odd_dir, name):
-    check_query(spark, getattr(jobs, name), SQL[name], odd_dir)
+    check_query(spark, query(name), SQL[name], odd_dir)
