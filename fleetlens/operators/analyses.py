@@ -46,8 +46,9 @@ def orders_by_hub(orders: DataFrame) -> DataFrame:
 
 def hub_delay_ranking(hubs: DataFrame) -> DataFrame:
     """Hubs by delay rate descending, worst marked, with the unweighted mean of rates."""
-    agg = _one_row(hubs.agg(F.max("delay_rate").alias("_max"), F.avg("delay_rate").alias("network_mean")))
-    return hubs.crossJoin(agg).select(
+    whole = Window.partitionBy()
+    return hubs.withColumns({"_max": F.max("delay_rate").over(whole),
+                             "network_mean": F.avg("delay_rate").over(whole)}).select(
         "hub_name", "delay_rate",
         F.coalesce(F.col("delay_rate") == F.col("_max"), F.lit(False)).alias("is_worst"),
         "network_mean",
@@ -64,8 +65,7 @@ def hub_delay_vs_csat(hubs: DataFrame) -> DataFrame:
 
 def hub_processing_ranking(hubs: DataFrame) -> DataFrame:
     """Hubs by mean processing hours ascending, slowest marked."""
-    agg = _one_row(hubs.agg(F.max("avg_proc_hrs").alias("_max")))
-    return hubs.crossJoin(agg).select(
+    return hubs.withColumn("_max", F.max("avg_proc_hrs").over(Window.partitionBy())).select(
         "hub_name", "avg_proc_hrs",
         F.coalesce(F.col("avg_proc_hrs") == F.col("_max"), F.lit(False)).alias("is_slowest"),
     ).orderBy(F.col("avg_proc_hrs").asc_nulls_last(), "hub_name")

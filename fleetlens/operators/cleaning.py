@@ -19,9 +19,16 @@ CANCELLED = "Cancelled"
 
 
 def unique_orders(shipments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``order_id`` (rows sharing an id are copies)."""
+    """One row per ``order_id`` (rows sharing an id are copies).
+
+    Because copies are identical, a plain ``distinct`` over the selected
+    columns keeps exactly one row per order.  It plans as a hash aggregate
+    that drops copies on the map side before the shuffle, where
+    ``dropDuplicates(["order_id"])`` would need a sort-based aggregate to
+    carry the other columns.
+    """
     df = shipments if columns is None else shipments.select(*dict.fromkeys(["order_id", *columns]))
-    return df.dropDuplicates(["order_id"])
+    return df.distinct()
 
 
 def is_delivered() -> Column:

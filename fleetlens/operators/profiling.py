@@ -32,8 +32,13 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def preview_rows(orders: DataFrame, key: str = "order_id", n: int = 5) -> DataFrame:
-    """The ``n`` distinct rows with the smallest key (a top-k, not a full sort)."""
-    return orders.dropDuplicates([key]).orderBy(key).limit(n)
+    """The ``n`` distinct rows with the smallest key.
+
+    Copies are dropped by a hash aggregate (map-side first), and
+    ``orderBy().limit()`` plans as a per-partition top-n merged at the end,
+    never a full sort.
+    """
+    return orders.distinct().orderBy(key).limit(n)
 
 
 def _whole_row(df: DataFrame) -> Column:
