@@ -61,40 +61,55 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+def _stacked_values(df: DataFrame) -> DataFrame:
+    """One (column index, value as text) row per non-null cell."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_k"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(df.columns)
+    ])).alias("_cell")
+    return df.select(cells).select("_cell._k", "_cell._v").filter(F.col("_v").isNotNull())
+
+
 def profile_columns(df: DataFrame, table_name: str, key: str | None = None) -> DataFrame:
     """Per column: type, NULL count and share (2 dp), exact distinct count and a sample value.
 
     The sample is the column's value in the row with the smallest value of
-    ``key`` (default: the first column).  One pass over the table.
+    ``key`` (default: the first column).  NULL counts and samples come from
+    one narrow aggregation; exact distinct counts from the stacked
+    (column, value) pairs, de-duplicated map-side before one shuffle, which
+    scales with the number of distinct values rather than with
+    rows x columns expanded copies.
     """
     key = key or df.columns[0]
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         col = F.col(c)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"_n{i}"),
-            F.count_distinct(col).alias(f"_d{i}"),
-            F.min_by(col.cast("string"), F.col(key)).alias(f"_s{i}"),
-        ]
+        aggs += [F.count_if(col.isNull()).alias(f"_n{i}"), F.min_by(col.cast("string"), F.col(key)).alias(f"_s{i}")]
     wide = df.agg(*aggs)
     types = dict(df.dtypes)
-    pieces = ", ".join(
-        f"'{c}', '{types[c]}', _n{i}, _d{i}, _s{i}" for i, c in enumerate(df.columns)
-    )
+    pieces = ", ".join(f"{i}, '{c}', '{types[c]}', _n{i}, _s{i}" for i, c in enumerate(df.columns))
     long = wide.selectExpr(
-        "_rows",
-        f"stack({len(df.columns)}, {pieces}) as (column_name, data_type, null_count, distinct_count, sample_value)",
-    )
-    return long.select(
+        "_rows", f"stack({len(df.columns)}, {pieces}) as (_k, column_name, data_type, null_count, sample_value)")
+    distinct = _stacked_values(df).distinct().groupBy("_k").agg(F.count(F.lit(1)).alias("distinct_count"))
+    joined = long.join(distinct, "_k", "left")
+    return joined.select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type", "null_count",
         round_half_even(F.col("null_count") / F.col("_rows") * 100, 2).alias("null_pct"),
-        "distinct_count", "sample_value",
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"), "sample_value",
     )
 
 
-def approx_profile_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-count estimates for every column in one pass."""
-    aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"_a{i}") for i, c in enumerate(df.columns)]
+def approx_profile_distinct(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct counts for every column in one pass (HLL sketches, about 0.8% error at k = 14).
+
+    Sketches are compact binary buffers that merge across partitions, so the
+    pass is a single partial aggregation however large the table is.
+    """
+    def sketch_input(c: str, t: str) -> Column:
+        return F.col(c) if t in ("int", "bigint", "string") else F.col(c).cast("string")
+
+    types = dict(df.dtypes)
+    aggs = [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, types[c]), lg_config_k)), F.lit(0))
+            .alias(f"_a{i}") for i, c in enumerate(df.columns)]
     pieces = ", ".join(f"'{c}', _a{i}" for i, c in enumerate(df.columns))
     return df.agg(*aggs).selectExpr(f"stack({len(df.columns)}, {pieces}) as (column_name, approx_distinct)")
 

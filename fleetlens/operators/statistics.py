@@ -84,7 +84,10 @@ def trend_lines(pairs: Sequence[tuple[DataFrame, str, str]], points: int = 100)
 def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Pairwise-complete Pearson r for every unordered pair, in long form (x earlier, y later).
 
-    All pairs' moments come from one aggregation over the feature table.
+    All pairs' moments come from one partial aggregation over the feature
+    table (four ``regr_*`` moments per pair), reshaped with ``stack``.  This
+    does the least work per row; its only fixed cost is compiling one wide
+    aggregate.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     aggs = []
@@ -101,9 +104,11 @@ def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_COL
 
 def top_correlations(matrix: DataFrame, targets: Sequence[str] = ("csat", "is_delayed_int")) -> DataFrame:
     """Per target, the other features by absolute r descending (NULL last, ties by name)."""
-    both_ways = matrix.select("x", "y", "r").unionByName(matrix.select(F.col("y").alias("x"), F.col("x").alias("y"), "r"))
-    picked = both_ways.filter(F.col("x").isin(list(targets))).select(
-        F.col("x").alias("target"), F.col("y").alias("feature"), "r")
+    both_ways = matrix.select(F.explode(F.array(
+        F.struct(F.col("x").alias("target"), F.col("y").alias("feature"), F.col("r")),
+        F.struct(F.col("y").alias("target"), F.col("x").alias("feature"), F.col("r")),
+    )).alias("_p")).select("_p.*")
+    picked = both_ways.filter(F.col("target").isin(list(targets)))
     w = Window.partitionBy("target").orderBy(F.abs("r").desc_nulls_last(), F.col("feature").asc())
     return picked.withColumn("position", F.row_number().over(w).cast("int")).orderBy("target", "position")
 
