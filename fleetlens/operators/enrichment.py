@@ -123,27 +123,23 @@ def enrich_vehicles(fleet_units: DataFrame, shipments: DataFrame, as_of: str = "
     )
 
 
-def order_features(shipments: DataFrame, couriers: DataFrame, fleet_units: DataFrame, depots: DataFrame,
-                   as_of: str = "2025-01-01", period_months: int = 24) -> DataFrame:
-    """Delivered orders widened with driver, vehicle and hub attributes and 0/1 flags."""
-    cols = ["order_id", "order_date", "order_status", "driver_id", "hub_name", "vehicle_code", "is_delayed", "csat",
-            "delivery_hrs", "hub_processing_hrs"]
-    orders = (
-        unique_orders(shipments, cols)
-        .filter(is_delivered())
-        .withColumns({k: v for k, v in calendar_columns("order_date").items()
-                      if k in ("order_month", "order_dayofweek", "is_weekend")})
-    )
-    drivers = enrich_drivers(couriers, shipments).select(
-        "driver_id", "experience_yrs", "perf_rating", "delay_rate", "employment_type")
-    vehicles = enrich_vehicles(fleet_units, shipments, as_of).select(
-        "vehicle_code", "vehicle_age_yrs", "breakdowns", "vehicle_type")
-    hubs = enrich_hubs(depots, shipments, period_months).select(
-        "hub_name", "hub_capacity", F.col("avg_proc_hrs").alias("hub_avg_proc"))
+def widen_delivered_orders(orders: DataFrame, drivers: DataFrame, vehicles: DataFrame, hubs: DataFrame,
+                           driver_rows: DataFrame | None = None, vehicle_rows: DataFrame | None = None,
+                           hub_rows: DataFrame | None = None) -> DataFrame:
+    """Delivered orders (calendar columns present) widened with enriched driver, vehicle and hub attributes.
+
+    ``*_rows`` are the base dimension tables whose row counts bound the
+    enriched ones; they decide whether a dimension is broadcast.
+    """
+    delivered = orders.filter(is_delivered())
+    drv = drivers.select("driver_id", "experience_yrs", "perf_rating", "delay_rate", "employment_type")
+    veh = vehicles.select("vehicle_code", "vehicle_age_yrs", "breakdowns", "vehicle_type")
+    hub = hubs.select("hub_name", "hub_capacity", F.col("avg_proc_hrs").alias("hub_avg_proc"))
     out = (
-        orders.join(broadcast_if_small(drivers, couriers), "driver_id", "left")
-        .join(broadcast_if_small(vehicles, fleet_units), "vehicle_code", "left")
-        .join(broadcast_if_small(hubs, depots), "hub_name", "left")
+        delivered.drop("vehicle_type")
+        .join(broadcast_if_small(drv, driver_rows), "driver_id", "left")
+        .join(broadcast_if_small(veh, vehicle_rows), "vehicle_code", "left")
+        .join(broadcast_if_small(hub, hub_rows), "hub_name", "left")
     )
     return out.select(
         "order_id", "driver_id", "hub_name", "vehicle_code", "is_delayed", "csat", "delivery_hrs",
@@ -153,3 +149,16 @@ def order_features(shipments: DataFrame, couriers: DataFrame, fleet_units: DataF
         F.when(is_true("is_delayed"), 1).otherwise(0).alias("is_delayed_int"),
         F.when(is_true("is_weekend"), 1).otherwise(0).alias("is_weekend_int"),
     )
+
+
+def order_features(shipments: DataFrame, couriers: DataFrame, fleet_units: DataFrame, depots: DataFrame,
+                   as_of: str = "2025-01-01", period_months: int = 24) -> DataFrame:
+    """Delivered orders widened with driver, vehicle and hub attributes and 0/1 flags."""
+    cols = ["order_date", "order_status", "driver_id", "hub_name", "vehicle_code", "is_delayed", "csat",
+            "delivery_hrs", "hub_processing_hrs"]
+    orders = unique_orders(shipments, cols).withColumns(
+        {k: v for k, v in calendar_columns("order_date").items()
+         if k in ("order_month", "order_dayofweek", "is_weekend")})
+    return widen_delivered_orders(
+        orders, enrich_drivers(couriers, shipments), enrich_vehicles(fleet_units, shipments, as_of),
+        enrich_hubs(depots, shipments, period_months), couriers, fleet_units, depots)

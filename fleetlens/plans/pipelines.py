@@ -10,7 +10,8 @@ tables, not from the raw scan).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,18 @@ EXPORT_SCHEMAS = {
 }
 
 
+# Independent tables written at the same time: Spark runs jobs from several
+# threads side by side, which keeps executors busy while small jobs start.
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = CONCURRENT_JOBS) -> dict[str, object]:
+    """Run independent Spark actions from a few driver threads; results keyed like ``tasks``."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _counts(spark: SparkSession, counts: list[tuple[str, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(counts, f"{name_col} string, row_count bigint")
 
@@ -60,54 +73,63 @@ def build_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         "hubs": enrichment.enrich_hubs(t.depots, t.shipments, jobs.PERIOD_MONTHS),
         "vehicles": enrichment.enrich_vehicles(t.fleet_units, t.shipments, jobs.AS_OF),
     }
-    out = {}
-    for name, df in built.items():
-        path = versioned.publish(df, f"{out_dir.rstrip('/')}/enriched/{name}")
-        out[name] = spark.read.parquet(path)
-    return out
+    paths = run_concurrently({
+        name: (lambda df=df, name=name: versioned.publish(df, f"{out_dir.rstrip('/')}/enriched/{name}"))
+        for name, df in built.items()
+    })
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def enrich_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five export tables as CSV folders; return each table's data-row count as read back."""
-    out_dir = out_dir or work_folder(spark, "export")
-    e = build_enriched(spark, data_dir, out_dir)
-    tables = {
+def export_tables(e: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five export tables from the enriched tables."""
+    return {
         "orders_all": e["orders"],
         "orders_delivered": e["orders"].filter(is_delivered()),
         "drivers_enriched": e["drivers"],
         "hubs_enriched": e["hubs"],
         "vehicles_enriched": e["vehicles"],
     }
-    export_csv(tables, f"{out_dir.rstrip('/')}/export")
-    counts = [(name, read_enriched(spark, f"{out_dir.rstrip('/')}/export", name, EXPORT_SCHEMAS[name]).count())
-              for name in tables]
-    return _counts(spark, counts, "table_name")
 
 
-def _same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """Equal as multisets: the same distinct rows with the same multiplicities (NULL equals NULL)."""
+def export_enriched(spark: SparkSession, e: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the export tables of ``e`` as CSV folders; return each table's data-row count as read back."""
+    tables = export_tables(e)
+    folder = f"{out_dir.rstrip('/')}/export"
+    run_concurrently({name: (lambda name=name, df=df: export_csv({name: df}, folder)) for name, df in tables.items()})
+    counts = run_concurrently({
+        name: (lambda name=name: read_enriched(spark, folder, name, EXPORT_SCHEMAS[name]).count()) for name in tables})
+    return _counts(spark, [(name, counts[name]) for name in tables], "table_name")
+
+
+def enrich_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five export tables as CSV folders; return each table's data-row count as read back."""
+    out_dir = out_dir or work_folder(spark, "export")
+    return export_enriched(spark, build_enriched(spark, data_dir, out_dir), out_dir)
+
+
+def same_multiset(a: DataFrame, b: DataFrame) -> bool:
+    """Equal as multisets (NULL equals NULL): every distinct row has the same multiplicity on both sides.
+
+    One aggregation over both inputs: +1 per row of ``a``, -1 per row of
+    ``b``, grouped by the whole row; any non-zero group is a difference.
+    """
     cols = a.columns
-    ac = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    bc = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return ac.subtract(bc).isEmpty() and bc.subtract(ac).isEmpty()
+    signed = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
+    return signed.groupBy(*cols).agg(F.sum("_side").alias("_net")).filter(F.col("_net") != 0).isEmpty()
 
 
 def read_enriched_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export, read the CSV folders back with fixed schemas and check them against the enriched tables."""
     out_dir = out_dir or work_folder(spark, "export")
-    enrich_and_export(spark, data_dir, out_dir)
-    t = Tables(spark, data_dir)
-    sources = {
-        "orders_all": enrichment.enrich_orders(t.shipments),
-        "orders_delivered": enrichment.enrich_orders(t.shipments).filter(is_delivered()),
-        "drivers_enriched": enrichment.enrich_drivers(t.couriers, t.shipments),
-        "hubs_enriched": enrichment.enrich_hubs(t.depots, t.shipments, jobs.PERIOD_MONTHS),
-        "vehicles_enriched": enrichment.enrich_vehicles(t.fleet_units, t.shipments, jobs.AS_OF),
-    }
-    rows = []
-    for name, src in sources.items():
+    e = build_enriched(spark, data_dir, out_dir)
+    export_enriched(spark, e, out_dir)
+    def check(name: str, src: DataFrame) -> tuple[str, int, bool]:
         back = read_enriched(spark, f"{out_dir.rstrip('/')}/export", name, EXPORT_SCHEMAS[name])
-        rows.append((name, back.count(), _same_multiset(back, src.select(*back.columns))))
+        return name, back.count(), same_multiset(back, src.select(*back.columns))
+
+    tables = export_tables(e)
+    results = run_concurrently({name: (lambda name=name, src=src: check(name, src)) for name, src in tables.items()})
+    rows = [results[name] for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
 
 
@@ -130,11 +152,11 @@ def business_reports(e: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _write_all(spark: SparkSession, results: Mapping[str, DataFrame], out_dir: str,
                name_col: str) -> DataFrame:
-    counts = []
-    for name, df in results.items():
-        path = versioned.publish(df, f"{out_dir.rstrip('/')}/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
-    return _counts(spark, counts, name_col)
+    def write(name: str, df: DataFrame) -> int:
+        return spark.read.parquet(versioned.publish(df, f"{out_dir.rstrip('/')}/{name}")).count()
+
+    counts = run_concurrently({name: (lambda name=name, df=df: write(name, df)) for name, df in results.items()})
+    return _counts(spark, [(name, counts[name]) for name in results], name_col)
 
 
 def run_business_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,8 +172,8 @@ def notebook_analyses(spark: SparkSession, data_dir: str, e: Mapping[str, DataFr
     t = Tables(spark, data_dir)
     orders, drivers, hubs, vehicles = e["orders"], e["drivers"], e["hubs"], e["vehicles"]
     delivered = orders.filter(is_delivered())
-    features = enrichment.order_features(t.shipments, t.couriers, t.fleet_units, t.depots, jobs.AS_OF,
-                                         jobs.PERIOD_MONTHS)
+    features = enrichment.widen_delivered_orders(orders, drivers, vehicles, hubs, t.couriers, t.fleet_units,
+                                                 t.depots)
     matrix = statistics.correlation_matrix(features)
     fit_pairs = [(t.couriers, "experience_yrs", "perf_rating"), (drivers, "experience_yrs", "delay_rate"),
                  (vehicles, "vehicle_age_yrs", "breakdowns")]
@@ -209,6 +231,6 @@ def notebook_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     e = build_enriched(spark, data_dir, out_dir)
     summary = _write_all(spark, notebook_analyses(spark, data_dir, e), f"{out_dir.rstrip('/')}/analysis",
                          "analysis_name")
-    exported = enrich_and_export(spark, data_dir, out_dir)
+    exported = export_enriched(spark, e, out_dir)
     return summary.unionByName(exported.select(
         F.concat(F.lit("export:"), F.col("table_name")).alias("analysis_name"), "row_count"))
