@@ -84,22 +84,21 @@ def trend_lines(pairs: Sequence[tuple[DataFrame, str, str]], points: int = 100)
 def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Pairwise-complete Pearson r for every unordered pair, in long form (x earlier, y later).
 
-    All pairs' moments come from one partial aggregation over the feature
-    table (four ``regr_*`` moments per pair), reshaped with ``stack``.  This
-    does the least work per row; its only fixed cost is compiling one wide
-    aggregate.
+    Each row is stacked into one (pair, x value, y value) cell per pair and
+    the cells are grouped by pair.  The partial aggregation runs in the scan's
+    stage, so only one small row per pair and partition is shuffled, and the
+    aggregate stays narrow enough for whole-stage code generation however
+    many pairs there are (one wide row of four moments per pair does not).
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        xa, yb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(yb, xa).alias(f"n{k}"), F.regr_sxx(yb, xa).alias(f"sxx{k}"),
-                 F.regr_syy(yb, xa).alias(f"syy{k}"), F.regr_sxy(yb, xa).alias(f"sxy{k}")]
-    wide = features.agg(*aggs)
-    pieces = ", ".join(f"'{a}', '{b}', n{k}, sxx{k}, syy{k}, sxy{k}" for k, (a, b) in enumerate(pairs))
-    long = wide.selectExpr(f"stack({len(pairs)}, {pieces}) as (x, y, n, sxx, syy, sxy)")
+    typed = features.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    cells = ", ".join(f"'{a}', '{b}', `{a}`, `{b}`" for a, b in pairs)
+    stacked = typed.selectExpr(f"stack({len(pairs)}, {cells}) as (x, y, xv, yv)")
+    moments = stacked.groupBy("x", "y").agg(
+        F.regr_count("yv", "xv").alias("n"), F.regr_sxx("yv", "xv").alias("sxx"),
+        F.regr_syy("yv", "xv").alias("syy"), F.regr_sxy("yv", "xv").alias("sxy"))
     r = pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy"))
-    return long.select("x", "y", "n", F.when(F.col("n") >= 2, r).alias("r"))
+    return moments.select("x", "y", "n", F.when(F.col("n") >= 2, r).alias("r"))
 
 
 def top_correlations(matrix: DataFrame, targets: Sequence[str] = ("csat", "is_delayed_int")) -> DataFrame:
