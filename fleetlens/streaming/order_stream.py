@@ -16,8 +16,16 @@ Design:
   no late line is dropped.
 * Every ``compact_every`` epochs the log is compacted into a base version,
   so reads touch one base plus the recent epochs.
-* After each micro-batch the per-hub KPI table is recomputed from the current
-  orders and published as a new atomic version.
+* The per-hub KPI table is maintained incrementally.  For each committed
+  epoch, the orders it touches are looked up in the log written before it
+  (a semi-join on the epoch's order ids, no full shuffle); where the epoch's
+  line beats the previous winner, the previous row's contribution is
+  subtracted and the new row's added.  The KPI state (counts and exact CSAT
+  sums, one row per hub) is published per epoch under that epoch's name, and
+  every micro-batch first catches up on all committed epochs the state has
+  not applied yet, so a crash between the two commits neither loses nor
+  repeats an epoch.  Compaction only runs once the state has caught up, so
+  the log before any unapplied epoch is always still separable.
 """
 
 from __future__ import annotations
@@ -61,7 +69,7 @@ def current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     paths += [f"{changes_root}/{name}" for e, name in sorted(epochs.items()) if e > base_epoch]
     if not paths:
         return spark.createDataFrame([], _current_schema(spark))
-    lines = spark.read.parquet(*paths)
+    lines = spark.read.schema(_current_schema(spark)).parquet(*paths)
     return latest_lines(lines).select(*CURRENT_COLUMNS)
 
 
@@ -75,14 +83,122 @@ def _current_schema(spark: SparkSession):
     return StructType([by_name[c] for c in CURRENT_COLUMNS])
 
 
+KPI_STATE_COLUMNS = ["hub_name", "orders", "delayed_orders", "cancelled", "csat_sum", "csat_n"]
+
+
+def _kpi_contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Each row's contribution to its hub's KPI state, multiplied by ``sign``."""
+    one = F.lit(sign).cast("bigint")
+    return rows.select(
+        "hub_name",
+        one.alias("orders"),
+        F.when(is_true("is_delayed"), one).otherwise(F.lit(0).cast("bigint")).alias("delayed_orders"),
+        F.when(is_cancelled(), one).otherwise(F.lit(0).cast("bigint")).alias("cancelled"),
+        (F.col("csat").cast("bigint") * one).alias("csat_sum"),
+        F.when(F.col("csat").isNotNull(), one).otherwise(F.lit(0).cast("bigint")).alias("csat_n"),
+    )
+
+
+def _sum_by_hub(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("hub_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in KPI_STATE_COLUMNS[1:]])
+
+
+def kpi_state(current: DataFrame) -> DataFrame:
+    """KPI state of a whole set of current rows (what the incremental state must equal)."""
+    return _sum_by_hub(_kpi_contributions(current, 1))
+
+
+def hub_kpis_from_state(state: DataFrame) -> DataFrame:
+    """Per hub (NULL a group of its own): orders, delays, cancellations, mean CSAT."""
+    return state.filter(F.col("orders") > 0).select(
+        "hub_name", "orders", "delayed_orders", "cancelled",
+        F.when(F.col("csat_n") > 0, F.col("csat_sum") / F.col("csat_n")).alias("avg_csat"))
+
+
 def hub_kpis(current: DataFrame) -> DataFrame:
-    """Per hub (NULL a group of its own) of the current rows: orders, delays, cancellations, mean CSAT."""
-    return current.groupBy("hub_name").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(is_true("is_delayed")).alias("delayed_orders"),
-        F.count_if(is_cancelled()).alias("cancelled"),
-        F.avg("csat").alias("avg_csat"),
+    """Per hub KPIs recomputed from a whole set of current rows."""
+    return hub_kpis_from_state(kpi_state(current))
+
+
+def next_kpi_state(state: DataFrame, before: DataFrame, epoch_rows: DataFrame) -> DataFrame:
+    """KPI state after applying one epoch's winners on top of the log ``before``.
+
+    Only orders present in the epoch are read from ``before`` (a semi-join;
+    Spark broadcasts the epoch's keys when their measured size is below the
+    broadcast threshold, and shuffles otherwise).  One aggregation by order
+    finds the earlier winner and the epoch's line; where the epoch's line
+    wins, the earlier row's contribution is subtracted and the new one added.
+    A late line that does not beat the earlier winner changes nothing.  The
+    signed contributions and the previous state are summed per hub (the NULL
+    hub is a group of its own); hubs left with no orders drop out.
+    """
+    row = F.struct(*[c for c in CURRENT_COLUMNS if c != "order_id"])
+    key = F.struct("landed_at", "batch_id", "line_no")
+    old_lines = before.join(epoch_rows.select("order_id"), "order_id", "left_semi").select(
+        "order_id", F.lit(False).alias("_new"), row.alias("_row"), key.alias("_key"))
+    new_lines = epoch_rows.select("order_id", F.lit(True).alias("_new"), row.alias("_row"), key.alias("_key"))
+    per_order = old_lines.unionByName(new_lines).groupBy("order_id").agg(
+        F.max_by("_row", F.when(~F.col("_new"), F.col("_key"))).alias("_old"),
+        F.max(F.when(~F.col("_new"), F.col("_key"))).alias("_old_key"),
+        F.max_by("_row", F.when(F.col("_new"), F.col("_key"))).alias("_cur"),
+        F.max(F.when(F.col("_new"), F.col("_key"))).alias("_cur_key"),
     )
+    effective = per_order.filter(F.col("_old_key").isNull() | (F.col("_cur_key") > F.col("_old_key")))
+    signed = effective.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("_sign"), F.col("_cur").alias("_r")),
+        F.struct(F.lit(-1).alias("_sign"), F.col("_old").alias("_r")),
+    )).alias("_s")).filter(F.col("_s._r").isNotNull()).select("_s._sign", "_s._r.*")
+    one = F.col("_sign").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    contributions = signed.select(
+        "hub_name",
+        one.alias("orders"),
+        F.when(is_true("is_delayed"), one).otherwise(zero).alias("delayed_orders"),
+        F.when(is_cancelled(), one).otherwise(zero).alias("cancelled"),
+        (F.col("csat").cast("bigint") * one).alias("csat_sum"),
+        F.when(F.col("csat").isNotNull(), one).otherwise(zero).alias("csat_n"),
+    )
+    both = state.select(*KPI_STATE_COLUMNS).unionByName(contributions)
+    return _sum_by_hub(both).filter(F.col("orders") != 0)
+
+
+def _empty_kpi_state(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "hub_name string, orders bigint, delayed_orders bigint, cancelled bigint, csat_sum bigint, csat_n bigint")
+
+
+def _log_paths(spark: SparkSession, table_dir: str, below_epoch: int) -> list[str]:
+    """Base and change folders holding every change epoch before ``below_epoch``."""
+    bases = {e: n for e, n in _committed_epochs(spark, f"{table_dir}/base").items() if e < below_epoch}
+    paths, base_epoch = [], -1
+    if bases:
+        base_epoch = max(bases)
+        paths.append(f"{table_dir}/base/{bases[base_epoch]}")
+    epochs = _committed_epochs(spark, f"{table_dir}/changes")
+    paths += [f"{table_dir}/changes/{n}" for e, n in sorted(epochs.items()) if base_epoch < e < below_epoch]
+    return paths
+
+
+def catch_up_hub_kpis(spark: SparkSession, table_dir: str) -> None:
+    """Apply every committed change epoch that the KPI state has not applied yet, in epoch order."""
+    state_root = f"{table_dir}/hub_kpi_state"
+    applied = _committed_epochs(spark, state_root)
+    done = max(applied) if applied else -1
+    state_schema = _empty_kpi_state(spark).schema
+    current_schema = _current_schema(spark)
+    state = (spark.read.schema(state_schema).parquet(f"{state_root}/{applied[done]}") if applied
+             else _empty_kpi_state(spark))
+    for epoch, name in sorted(_committed_epochs(spark, f"{table_dir}/changes").items()):
+        if epoch <= done:
+            continue
+        epoch_rows = spark.read.schema(current_schema).parquet(f"{table_dir}/changes/{name}")
+        paths = _log_paths(spark, table_dir, epoch)
+        before = (spark.read.schema(current_schema).parquet(*paths) if paths
+                  else spark.createDataFrame([], current_schema))
+        new_state = next_kpi_state(state, before, epoch_rows).coalesce(1)
+        written = versioned.publish(new_state, state_root, version=f"{_epoch_name(epoch)}-{uuid.uuid4().hex[:8]}")
+        state = spark.read.schema(state_schema).parquet(written)
 
 
 class FeedBatchWriter:
@@ -96,22 +212,22 @@ class FeedBatchWriter:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         changes_root = f"{self.table_dir}/changes"
-        if epoch_id in _committed_epochs(spark, changes_root):
-            return
-        parsed = parse_feed(batch).persist()
-        try:
-            version = f"{_epoch_name(epoch_id)}-{uuid.uuid4().hex[:8]}"
-            versioned.publish(rejected_lines(parsed), f"{self.table_dir}/quarantine", version=version)
-            winners = latest_lines(valid_lines(parsed).select(*LINE_COLUMNS, *ORDER_COLUMNS))
-            versioned.publish(winners.select(*CURRENT_COLUMNS), changes_root, version=version)
-        finally:
-            parsed.unpersist()
-        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            base = current_orders(spark, self.table_dir)
-            versioned.publish(base, f"{self.table_dir}/base", version=f"{_epoch_name(epoch_id)}-{uuid.uuid4().hex[:8]}")
+        if epoch_id not in _committed_epochs(spark, changes_root):
+            parsed = parse_feed(batch).persist()
+            try:
+                version = f"{_epoch_name(epoch_id)}-{uuid.uuid4().hex[:8]}"
+                versioned.publish(rejected_lines(parsed), f"{self.table_dir}/quarantine", version=version)
+                winners = latest_lines(valid_lines(parsed).select(*LINE_COLUMNS, *ORDER_COLUMNS))
+                versioned.publish(winners.select(*CURRENT_COLUMNS), changes_root, version=version)
+            finally:
+                parsed.unpersist()
         if self.refresh_hub_kpis:
-            versioned.publish(hub_kpis(current_orders(spark, self.table_dir)), f"{self.table_dir}/hub_kpis",
-                              version=f"{_epoch_name(epoch_id)}-{uuid.uuid4().hex[:8]}")
+            catch_up_hub_kpis(spark, self.table_dir)
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            if epoch_id not in _committed_epochs(spark, f"{self.table_dir}/base"):
+                base = current_orders(spark, self.table_dir)
+                versioned.publish(base, f"{self.table_dir}/base",
+                                  version=f"{_epoch_name(epoch_id)}-{uuid.uuid4().hex[:8]}")
 
 
 def start_order_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -134,4 +250,5 @@ def start_order_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
 
 
 def latest_hub_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
-    return versioned.read_latest(spark, f"{table_dir.rstrip('/')}/hub_kpis")
+    """The per-hub KPIs as of the last applied epoch."""
+    return hub_kpis_from_state(versioned.read_latest(spark, f"{table_dir.rstrip('/')}/hub_kpi_state"))
