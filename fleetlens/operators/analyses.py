@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import WEEKDAY_NAMES, iso_weekday
 from fleetlens.functions.rounding import round_half_even, round_half_up, exact_ratio
 from fleetlens.operators.cleaning import delayed_with_reason, is_delivered, is_true
 from fleetlens.operators.enrichment import AGE_BUCKET_LABELS
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.plans.reports import INTERNAL_REASONS, cause_category
 
 
@@ -265,10 +266,115 @@ def hub_on_time_ranking(orders: DataFrame, depots: DataFrame) -> DataFrame:
         F.count_if(is_true("is_delayed")).alias("delayed_orders"),
         F.count_if(is_delivered()).alias("delivered_orders"),
     )
-    known = per_hub.join(F.broadcast(depots.select("hub_name").distinct()), "hub_name", "left_semi").filter(
+    known = per_hub.join(broadcast_if_small(depots.select("hub_name").distinct(), depots), "hub_name", "left_semi").filter(
         F.col("delivered_orders") > 0)
     rate = round_half_even(
         (F.col("total_orders") - F.col("delayed_orders")) / F.col("delivered_orders") * 100, 1)
     ranked = known.withColumn("on_time_rate_pct", rate)
     w = Window.orderBy(F.col("on_time_rate_pct").desc())
     return ranked.withColumn("on_time_rank", F.rank().over(w).cast("int")).orderBy("on_time_rank", "hub_name")
+
+
+def _half_up_ratio(numerator: Column, denominator: Column, scale: int, places: int) -> Column:
+    """``numerator / denominator * scale`` rounded half away from zero, exactly; NULL on a zero divisor."""
+    return round_half_up(exact_ratio(numerator, denominator, scale), places)
+
+
+def _month_index(year: Column, month: Column) -> Column:
+    """Months since year 0, so calendar months are consecutive integers."""
+    return year.cast("int") * F.lit(12) + month.cast("int") - F.lit(1)
+
+
+def vehicle_type_mismatch(orders: DataFrame) -> DataFrame:
+    """Vehicles whose orders record more than one vehicle type, with each type's share of them.
+
+    Only orders naming both a vehicle and a type count.  The orders are
+    counted per (vehicle, type) first, so the per-vehicle window only sees a
+    few aggregated rows per vehicle however busy the vehicle is.
+    """
+    per_type = orders.filter(F.col("vehicle_code").isNotNull() & F.col("vehicle_type").isNotNull()).groupBy(
+        "vehicle_code", "vehicle_type").agg(F.count(F.lit(1)).alias("orders"))
+    w = Window.partitionBy("vehicle_code")
+    both = per_type.withColumns({"vehicle_orders": F.sum("orders").over(w),
+                                 "recorded_types": F.count(F.lit(1)).over(w).cast("int")})
+    return both.filter(F.col("recorded_types") > 1).select(
+        "vehicle_code", "vehicle_type", "orders", "vehicle_orders", "recorded_types",
+        _half_up_ratio(F.col("orders"), F.col("vehicle_orders"), 100, 2).alias("share_pct"),
+    ).orderBy("vehicle_code", F.col("orders").desc(), "vehicle_type")
+
+
+def driver_on_time_trend(orders: DataFrame) -> DataFrame:
+    """Per driver and month of delivered orders: volume, on-time rate and its rolling three-month rate.
+
+    The rolling rate pools the driver's delivered and on-time orders over the
+    month and the two calendar months before it (months without deliveries
+    add nothing).  A NULL on-time flag counts as not on time.  Rates are
+    percentages rounded half away from zero to two places.  The window runs
+    per driver over monthly aggregates (at most one row per month), so a
+    driver with a third of all orders still has only a few rows to window.
+    """
+    delivered = orders.filter(is_delivered() & F.col("driver_id").isNotNull())
+    year, month = F.year("order_date").cast("int"), F.month("order_date").cast("int")
+    monthly = delivered.groupBy("driver_id", year.alias("order_year"), month.alias("order_month")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(is_true("is_on_time")).alias("on_time_orders"),
+    )
+    w = (Window.partitionBy("driver_id").orderBy(_month_index(F.col("order_year"), F.col("order_month")))
+         .rangeBetween(-2, 0))
+    rolled = monthly.withColumns({"rolling_3m_orders": F.sum("delivered_orders").over(w),
+                                  "_rolling_on_time": F.sum("on_time_orders").over(w)})
+    return rolled.select(
+        "driver_id", "order_year", "order_month", "delivered_orders", "on_time_orders",
+        _half_up_ratio(F.col("on_time_orders"), F.col("delivered_orders"), 100, 2).alias("on_time_rate_pct"),
+        "rolling_3m_orders",
+        _half_up_ratio(F.col("_rolling_on_time"), F.col("rolling_3m_orders"), 100, 2).alias(
+            "rolling_3m_on_time_pct"),
+    ).orderBy("driver_id", "order_year", "order_month")
+
+
+def hub_capacity_forecast(orders: DataFrame, depots: DataFrame, horizon: int = 3) -> DataFrame:
+    """Per hub, monthly orders against the hub's monthly capacity, plus a linear projection.
+
+    ``observed`` rows: every month with orders (any status) at a hub listed
+    in ``depots``, its utilisation (orders / capacity, percent, one place,
+    half away from zero) and whether the month went above capacity.
+    ``projected`` rows: the ``horizon`` months after the hub's last observed
+    month, from a least-squares line of monthly orders on the month (needs
+    two observed months), with the same capacity check on the projection.
+    ``trend_orders`` is the line's value in every row.  Orders are counted
+    per hub and month before the dimension join, and the fit is one
+    aggregate per hub over those monthly counts.
+    """
+    monthly = orders.filter(F.col("hub_name").isNotNull()).groupBy(
+        "hub_name", F.year("order_date").cast("int").alias("order_year"),
+        F.month("order_date").cast("int").alias("order_month"),
+    ).agg(F.count(F.lit(1)).alias("orders")).withColumn(
+        "_m", _month_index(F.col("order_year"), F.col("order_month")))
+    y, x = F.col("orders").cast("double"), F.col("_m").cast("double")
+    fit = monthly.groupBy("hub_name").agg(
+        F.regr_slope(y, x).alias("_slope"), F.regr_avgx(y, x).alias("_mean_m"), F.regr_avgy(y, x).alias("_mean_y"),
+        F.max("_m").alias("_last"),
+    )
+    hubs = broadcast_if_small(depots.select("hub_id", "hub_name", "hub_capacity"), depots)
+    # the line through the means, evaluated relative to the mean month (no cancellation at large month numbers)
+    trend = F.col("_mean_y") + F.col("_slope") * (F.col("_m").cast("double") - F.col("_mean_m"))
+    observed = monthly.join(fit, "hub_name").select(
+        "hub_name", "order_year", "order_month", F.lit("observed").alias("kind"), "orders",
+        trend.alias("trend_orders"), "_m")
+    ahead = fit.filter(F.col("_slope").isNotNull()).select(
+        "hub_name", "_slope", "_mean_m", "_mean_y", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"),
+    ).withColumn("_m", F.col("_last") + F.col("_step"))
+    projected = ahead.select(
+        "hub_name", (F.floor(F.col("_m") / 12)).cast("int").alias("order_year"),
+        (F.col("_m") % 12 + 1).cast("int").alias("order_month"), F.lit("projected").alias("kind"),
+        F.lit(None).cast("bigint").alias("orders"), trend.alias("trend_orders"), "_m")
+    rows = observed.unionByName(projected).join(hubs, "hub_name")
+    capacity = F.col("hub_capacity")
+    observed_row = F.col("kind") == F.lit("observed")
+    return rows.select(
+        "hub_id", "hub_name", "hub_capacity", "order_year", "order_month", "kind", "orders", "trend_orders",
+        F.when(observed_row, _half_up_ratio(F.col("orders"), capacity, 100, 1))
+        .otherwise(F.try_divide(F.col("trend_orders") * 100, capacity.cast("double"))).alias("utilisation_pct"),
+        F.when(observed_row, F.col("orders") > capacity)
+        .otherwise(F.col("trend_orders") > capacity).alias("above_capacity"),
+    ).orderBy("hub_name", "hub_id", "order_year", "order_month")

@@ -164,6 +164,20 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def vehicle_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.vehicle_type_mismatch(_orders(spark, data_dir, ["vehicle_code", "vehicle_type"]))
+
+
+def driver_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.driver_on_time_trend(
+        _orders(spark, data_dir, ["driver_id", "order_date", "order_status", "is_on_time"]))
+
+
+def hub_capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = _orders(spark, data_dir, ["hub_name", "order_date"])
+    return analyses.hub_capacity_forecast(orders, _t(spark, data_dir).depots)
+
+
 def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_profile_distinct(_t(spark, data_dir).shipments)
 
