@@ -31,6 +31,18 @@ def unique_orders(shipments: DataFrame, columns: Sequence[str] | None = None) ->
     return df.distinct()
 
 
+def order_rows(shipments: DataFrame, columns: Sequence[str], already_unique: bool = False) -> DataFrame:
+    """``unique_orders`` of ``columns``, or just their projection when the input already has one row per order.
+
+    Passing a table that is already de-duplicated (an enriched order table,
+    or one ``unique_orders`` result shared by several aggregates) saves the
+    de-duplication shuffle.
+    """
+    if already_unique:
+        return shipments.select(*dict.fromkeys(["order_id", *columns]))
+    return unique_orders(shipments, columns)
+
+
 def is_delivered() -> Column:
     return F.col("order_status") == F.lit(DELIVERED)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import calendar_columns
 from fleetlens.functions.rounding import round_half_even
-from fleetlens.operators.cleaning import is_cancelled, is_delivered, is_true, unique_orders
+from fleetlens.operators.cleaning import is_cancelled, is_delivered, is_true, order_rows, unique_orders
 from fleetlens.operators.joins import broadcast_if_small
 
 ORDER_COLUMNS = [
@@ -32,9 +32,12 @@ def enrich_orders(shipments: DataFrame) -> DataFrame:
     return unique_orders(shipments).select(*ORDER_COLUMNS).withColumns(calendar_columns("order_date"))
 
 
-def enrich_drivers(couriers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Drivers with order count, delays, mean CSAT (2 dp), mean delivery hours and delay % (1 dp)."""
-    orders = unique_orders(shipments, ["driver_id", "is_delayed", "csat", "delivery_hrs"])
+def enrich_drivers(couriers: DataFrame, shipments: DataFrame, already_unique: bool = False) -> DataFrame:
+    """Drivers with order count, delays, mean CSAT (2 dp), mean delivery hours and delay % (1 dp).
+
+    ``already_unique``: ``shipments`` already holds one row per order.
+    """
+    orders = order_rows(shipments, ["driver_id", "is_delayed", "csat", "delivery_hrs"], already_unique)
     stats = (
         orders.filter(F.col("driver_id").isNotNull())
         .groupBy("driver_id")
@@ -55,13 +58,16 @@ def enrich_drivers(couriers: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def enrich_hubs(depots: DataFrame, shipments: DataFrame, period_months: int = 24) -> DataFrame:
+def enrich_hubs(depots: DataFrame, shipments: DataFrame, period_months: int = 24,
+                already_unique: bool = False) -> DataFrame:
     """Hubs with lifetime orders, delays, cancellations, means, rates and utilisation.
 
     Orders match on the exact hub name.  Utilisation is orders per month
     over ``period_months`` against the monthly capacity.
+    ``already_unique``: ``shipments`` already holds one row per order.
     """
-    orders = unique_orders(shipments, ["hub_name", "is_delayed", "order_status", "csat", "hub_processing_hrs"])
+    orders = order_rows(shipments, ["hub_name", "is_delayed", "order_status", "csat", "hub_processing_hrs"],
+                        already_unique)
     stats = (
         orders.filter(F.col("hub_name").isNotNull())
         .groupBy("hub_name")
@@ -102,9 +108,9 @@ def age_bucket(age_col: str = "vehicle_age_yrs"):
     return expr
 
 
-def modal_vehicle_type(shipments: DataFrame) -> DataFrame:
+def modal_vehicle_type(shipments: DataFrame, already_unique: bool = False) -> DataFrame:
     """Most frequent recorded type per vehicle code; ties go to the smallest value."""
-    orders = unique_orders(shipments, ["vehicle_code", "vehicle_type"])
+    orders = order_rows(shipments, ["vehicle_code", "vehicle_type"], already_unique)
     return (
         orders.filter(F.col("vehicle_code").isNotNull() & F.col("vehicle_type").isNotNull())
         .groupBy("vehicle_code")
@@ -112,11 +118,15 @@ def modal_vehicle_type(shipments: DataFrame) -> DataFrame:
     )
 
 
-def enrich_vehicles(fleet_units: DataFrame, shipments: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
-    """Vehicles with age on ``as_of``, age bucket and modal recorded vehicle type."""
+def enrich_vehicles(fleet_units: DataFrame, shipments: DataFrame, as_of: str = "2025-01-01",
+                    already_unique: bool = False) -> DataFrame:
+    """Vehicles with age on ``as_of``, age bucket and modal recorded vehicle type.
+
+    ``already_unique``: ``shipments`` already holds one row per order.
+    """
     aged = fleet_units.withColumn("vehicle_age_yrs", vehicle_age_years("purchase_date", as_of))
     aged = aged.withColumn("age_bucket", age_bucket("vehicle_age_yrs"))
-    out = aged.join(modal_vehicle_type(shipments), "vehicle_code", "left")
+    out = aged.join(modal_vehicle_type(shipments, already_unique), "vehicle_code", "left")
     return out.select(
         "vehicle_id", "vehicle_code", "vehicle_model", "vehicle_status", "purchase_date", "breakdowns",
         "maintenance_alert", "vehicle_age_yrs", "age_bucket", "vehicle_type",
@@ -153,7 +163,13 @@ def widen_delivered_orders(orders: DataFrame, drivers: DataFrame, vehicles: Data
 
 def order_features(shipments: DataFrame, couriers: DataFrame, fleet_units: DataFrame, depots: DataFrame,
                    as_of: str = "2025-01-01", period_months: int = 24) -> DataFrame:
-    """Delivered orders widened with driver, vehicle and hub attributes and 0/1 flags."""
+    """Delivered orders widened with driver, vehicle and hub attributes and 0/1 flags.
+
+    Each dimension aggregate de-duplicates only the columns it reads, with
+    its key filter pushed into the scan; one shared de-duplication of all
+    columns would be wider and, since each branch filters on its own key, is
+    not reused by the planner.
+    """
     cols = ["order_date", "order_status", "driver_id", "hub_name", "vehicle_code", "is_delayed", "csat",
             "delivery_hrs", "hub_processing_hrs"]
     orders = unique_orders(shipments, cols).withColumns(

@@ -65,19 +65,27 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]], name_col: str) -
 
 
 def build_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Build the four enriched tables once, write them, and return readers of the written copies."""
+    """Build the four enriched tables once, write them, and return readers of the written copies.
+
+    The order table (one row per order) is written first; the driver, hub
+    and vehicle aggregates then read the written copy, pruned to their
+    columns, instead of each de-duplicating the raw order table again.
+    """
     t = Tables(spark, data_dir)
+    root = out_dir.rstrip("/")
+    orders_path = versioned.publish(enrichment.enrich_orders(t.shipments), f"{root}/enriched/orders")
+    orders = spark.read.parquet(orders_path)
     built = {
-        "orders": enrichment.enrich_orders(t.shipments),
-        "drivers": enrichment.enrich_drivers(t.couriers, t.shipments),
-        "hubs": enrichment.enrich_hubs(t.depots, t.shipments, jobs.PERIOD_MONTHS),
-        "vehicles": enrichment.enrich_vehicles(t.fleet_units, t.shipments, jobs.AS_OF),
+        "drivers": enrichment.enrich_drivers(t.couriers, orders, already_unique=True),
+        "hubs": enrichment.enrich_hubs(t.depots, orders, jobs.PERIOD_MONTHS, already_unique=True),
+        "vehicles": enrichment.enrich_vehicles(t.fleet_units, orders, jobs.AS_OF, already_unique=True),
     }
     paths = run_concurrently({
-        name: (lambda df=df, name=name: versioned.publish(df, f"{out_dir.rstrip('/')}/enriched/{name}"))
+        name: (lambda df=df, name=name: versioned.publish(df, f"{root}/enriched/{name}"))
         for name, df in built.items()
     })
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+    paths["orders"] = orders_path
+    return {name: spark.read.parquet(paths[name]) for name in ("orders", "drivers", "hubs", "vehicles")}
 
 
 def export_tables(e: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
