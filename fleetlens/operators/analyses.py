@@ -378,3 +378,36 @@ def hub_capacity_forecast(orders: DataFrame, depots: DataFrame, horizon: int = 3
         F.when(observed_row, F.col("orders") > capacity)
         .otherwise(F.col("trend_orders") > capacity).alias("above_capacity"),
     ).orderBy("hub_name", "hub_id", "order_year", "order_month")
+
+
+def driver_hub_mix(orders: DataFrame) -> DataFrame:
+    """Per driver and hub: the driver's share of orders there and the delay rate there, beside the
+    driver's delay rate over all hubs and the hub's delay rate over all drivers.
+
+    A driver delayed mostly at one hub whose own rate is high points at the
+    hub; a driver delayed everywhere points at the driver.  Only orders with
+    both a driver and a hub count; rates are percentages rounded half away
+    from zero to two places.  Orders are counted per (driver, hub) first.
+    The per-driver window sees at most one row per hub; the per-hub totals
+    are a grouped aggregate joined back, so a hub served by a great many
+    drivers never becomes one window partition.
+    """
+    pairs = orders.filter(F.col("driver_id").isNotNull() & F.col("hub_name").isNotNull()).groupBy(
+        "driver_id", "hub_name").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(is_true("is_delayed")).alias("delayed_orders"),
+    )
+    by_driver = Window.partitionBy("driver_id")
+    with_driver = pairs.withColumns({"driver_orders": F.sum("orders").over(by_driver),
+                                     "_driver_delayed": F.sum("delayed_orders").over(by_driver)})
+    hub_totals = pairs.groupBy("hub_name").agg(F.sum("orders").alias("_hub_orders"),
+                                               F.sum("delayed_orders").alias("_hub_delayed"))
+    out = with_driver.join(hub_totals, "hub_name")
+    return out.select(
+        "driver_id", "hub_name", "orders", "driver_orders",
+        _half_up_ratio(F.col("orders"), F.col("driver_orders"), 100, 2).alias("share_pct"),
+        "delayed_orders",
+        _half_up_ratio(F.col("delayed_orders"), F.col("orders"), 100, 2).alias("delay_rate_pct"),
+        _half_up_ratio(F.col("_driver_delayed"), F.col("driver_orders"), 100, 2).alias("driver_delay_rate_pct"),
+        _half_up_ratio(F.col("_hub_delayed"), F.col("_hub_orders"), 100, 2).alias("hub_delay_rate_pct"),
+    ).orderBy("driver_id", F.col("orders").desc(), "hub_name")

@@ -173,6 +173,10 @@ def driver_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         _orders(spark, data_dir, ["driver_id", "order_date", "order_status", "is_on_time"]))
 
 
+def driver_hub_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.driver_hub_mix(_orders(spark, data_dir, ["driver_id", "hub_name", "is_delayed"]))
+
+
 def hub_capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir, ["hub_name", "order_date"])
     return analyses.hub_capacity_forecast(orders, _t(spark, data_dir).depots)

@@ -61,3 +61,22 @@ def test_capacity_projection_follows_the_monthly_line(spark):
     ]
     assert [round(r.trend_orders, 9) for r in out] == [10.0, 20.0, 30.0, 40.0, 50.0, 60.0]
     assert out[0].utilisation_pct == 40.0 and abs(out[-1].utilisation_pct - 240.0) < 1e-9
+
+
+def test_driver_hub_mix_compares_driver_and_hub_rates(spark):
+    rows = [
+        (1, _d(2024, 1), "Delivered", 1, True, "North", "V1", "Van"),
+        (2, _d(2024, 1), "Delivered", 1, True, "North", "V1", "Van"),
+        (3, _d(2024, 1), "Delivered", 1, True, "South", "V1", "Van"),
+        (4, _d(2024, 1), "Delivered", 2, True, "North", "V1", "Van"),
+        (5, _d(2024, 1), "Delivered", 2, True, None, "V1", "Van"),  # no hub: ignored
+    ]
+    flags = {1: True, 2: None, 3: False, 4: False, 5: True}  # NULL delay flag counts as not delayed
+    df = _orders(spark, rows).drop("is_on_time").join(
+        spark.createDataFrame(list(flags.items()), "order_id long, is_delayed boolean"), "order_id")
+    out = [tuple(r) for r in analyses.driver_hub_mix(df).collect()]
+    assert out == [
+        (1, "North", 2, 3, 66.67, 1, 50.0, 33.33, 33.33),
+        (1, "South", 1, 3, 33.33, 0, 0.0, 33.33, 0.0),
+        (2, "North", 1, 1, 100.0, 0, 0.0, 0.0, 33.33),
+    ]
