@@ -45,7 +45,10 @@ def enrich_drivers(couriers: DataFrame, shipments: DataFrame, already_unique: bo
             F.count(F.lit(1)).alias("total_orders"),
             F.count_if(is_true("is_delayed")).alias("delayed_orders"),
             F.avg("csat").alias("_csat"),
-            F.avg("delivery_hrs").alias("avg_delivery"),
+            # delivery hours carry two decimals: summing whole hundredths makes the mean independent of
+            # summation order, so rounding it later never flips between runs
+            (F.try_divide(F.sum(F.round(F.col("delivery_hrs") * 100).cast("bigint")), F.count("delivery_hrs"))
+             / F.lit(100.0)).alias("avg_delivery"),
         )
     )
     out = couriers.join(stats, "driver_id", "left")
