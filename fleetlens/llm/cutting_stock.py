@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 #: The program stops once its cost is proven to be within this share of the best.
-GAP = 2e-4
+GAP = 2e-3
 
 
 def _best_pattern(price: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

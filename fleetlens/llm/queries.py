@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.language import LanguageModel, identify_languages, learn_languages
+from fleetlens.llm.line_spread import remove_widespread_lines
+from fleetlens.llm.mixing import mix_sources
+from fleetlens.llm.ngram_join import near_duplicates
 from fleetlens.llm.packing import pack_documents
+from fleetlens.llm.quality_rules import judge_quality
+from fleetlens.llm.sharding import shard_documents
 from fleetlens.llm.storage import materialize, read_corpus_table
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokens import default_tokenizer
@@ -38,3 +44,54 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens, each document closed by id 1."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), default_tokenizer(), end_id=1)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into 40 shards of nearly equal bytes, equal texts side by side."""
+    placed = shard_documents(read_corpus_table(spark, data_dir, "documents"), shards=40)
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of all documents and whether rules learned from the labels keep them."""
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+
+
+def _held_out():
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """A language model of the labelled documents, without the fifth that is held out for measuring it."""
+    return learn_languages(read_corpus_table(spark, data_dir, "documents").where(~_held_out()))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and whether the document was held out from learning."""
+    named = identify_languages(read_corpus_table(spark, data_dir, "documents"), language_model(spark, data_dir))
+    return named.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+#: Share of all tokens that each kind of document should have in a training corpus.
+TARGET_WEIGHTS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents as good, poor or toxic."""
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", kind.alias("domain"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that good, poor and toxic text have their target weights."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), TARGET_WEIGHTS)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat across sites."""
+    return remove_widespread_lines(read_corpus_table(spark, data_dir, "documents"))
