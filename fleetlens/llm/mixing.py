@@ -74,8 +74,8 @@ def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float], m
     """How often to use each row of ``docs`` (doc_id, text) so that domains have the given shares of all tokens.
 
     ``labels`` has doc_id and domain; the classifier learns from a fixed
-    subset of about ``max_labelled`` of them.  The total is as large as it can
-    be without repeating a domain.  Returns doc_id, the columns in ``keep``,
+    subset of about ``max_labelled`` of them.  The total is
+    such that the domain with the largest weight is used once.  Returns doc_id, the columns in ``keep``,
     tokens (words), domain (the likeliest), rate and copies: the rate rounded
     up or down by a hash of the row, so that sums over many rows match.
 
@@ -95,7 +95,8 @@ def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float], m
     if wanted.sum() <= 0:
         raise ValueError("no labelled domain has a target weight")
     wanted = wanted / wanted.sum()
-    total = min(t / w for t, w in zip(there, wanted, strict=True) if w > 0)
+    # The main domain is used once; the others follow from it.
+    total = there[wanted.argmax()] / wanted.max()
     rate = fit_rates(rows.select("tokens", "p"), wanted * total)
     draw = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*[F.lit(d) for d in domains])

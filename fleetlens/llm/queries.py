@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.html_text import extract_main_text, learn_tag_costs
 from fleetlens.llm.language import LanguageModel, identify_languages, learn_languages
 from fleetlens.llm.line_spread import remove_widespread_lines
 from fleetlens.llm.mixing import mix_sources
@@ -15,6 +16,7 @@ from fleetlens.llm.sharding import shard_documents
 from fleetlens.llm.storage import materialize, read_corpus_table
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokens import default_tokenizer
+from fleetlens.llm.vector_join import nearest_vectors
 from fleetlens.sources.scratch import work_folder
 
 
@@ -95,3 +97,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat across sites."""
     return remove_widespread_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, learn_tag_costs(pages))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
