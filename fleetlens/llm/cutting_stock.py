@@ -44,14 +44,25 @@ def _fractional_plan(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
     patterns = np.diag((capacity // lengths).astype(float))
     inverse = np.diag(1 / np.diag(patterns))
     amounts = inverse @ wanted
+    least_cost, steady = 0.0, np.zeros(capacity + 1)
     for step in range(50 * m + 1000):
         price = np.zeros(capacity + 1)
         price[lengths] = inverse.sum(axis=0)
-        value, pattern = _best_pattern(price, capacity)
-        if value <= 1 + GAP:
+        # Prices jump from step to step; mixed with the best ones so far they lead to a good pattern sooner.
+        for weight in (0.8, 0.0):
+            trial = weight * steady + (1 - weight) * price
+            value, pattern = _best_pattern(trial, capacity)
+            bound = float((trial[lengths] * wanted).sum()) / max(value, 1.0)
+            if bound > least_cost:
+                least_cost, steady = bound, trial / max(value, 1.0)
+            column = pattern[lengths]
+            if (price[lengths] * column).sum() > 1 + 1e-9:
+                break
+        else:
+            break
+        if amounts.sum() <= least_cost * (1 + GAP):
             break
-        column = pattern[lengths]
-        change = inverse @ column
+        change = (inverse * column).sum(axis=1)
         ratios = np.where(change > 1e-9, amounts / np.maximum(change, 1e-9), np.inf)
         leaves = int(ratios.argmin())
         patterns[:, leaves] = column
@@ -61,7 +72,7 @@ def _fractional_plan(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
             row = inverse[leaves] / change[leaves]
             inverse -= np.outer(change, row)
             inverse[leaves] = row
-        amounts = np.maximum(inverse @ wanted, 0)
+        amounts = np.maximum((inverse * wanted).sum(axis=1), 0)
     return patterns, amounts
 
 

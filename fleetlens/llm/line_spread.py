@@ -58,14 +58,14 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 3, min_words: int
     )
     wide = widespread_lines(lines.select("line", "site", "doc_id"), min_sites).select("line", "first_doc")
     gone = lines.join(wide, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    gone = gone.groupBy("text_key").agg(F.collect_set("line").alias("gone"))
+    gone = gone.groupBy("text_key").agg(F.collect_set("line").alias("_gone"))
     names = docs.columns
-    kept = F.array_join(F.filter(F.split("d.text", "\n"), lambda x: ~F.array_contains("gone", line_hash(x))), "\n")
+    kept = F.array_join(F.filter(F.split("d.text", "\n"), lambda x: ~F.array_contains("_gone", line_hash(x))), "\n")
     joined = docs.withColumn("_text_key", text_key).alias("d").join(gone.alias("g"), F.col("_text_key") == F.col("g.text_key"), "left")
-    cleaned = joined.withColumn("_kept", F.when(F.col("gone").isNull(), F.col("d.text")).otherwise(kept))
+    cleaned = joined.withColumn("_kept", F.when(F.col("_gone").isNull(), F.col("d.text")).otherwise(kept))
     n_lines = lambda c: F.when(c == "", 0).otherwise(F.size(F.split(c, "\n")))
     return cleaned.select(
         *[F.col("_kept").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in names],
-        F.when(F.col("gone").isNull(), 0).otherwise(n_lines(F.col("d.text")) - n_lines(F.col("_kept"))).cast("long").alias("removed_lines"),
+        F.when(F.col("_gone").isNull(), 0).otherwise(n_lines(F.col("d.text")) - n_lines(F.col("_kept"))).cast("long").alias("removed_lines"),
         F.coalesce(F.length("d.text") - F.length("_kept"), F.lit(0)).cast("long").alias("removed_chars"),
     )
