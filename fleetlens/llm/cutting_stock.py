@@ -14,6 +14,24 @@ import numpy as np
 GAP = 2e-3
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by Gauss-Jordan elimination.
+
+    NumPy's own runs on threads that don't live on in a process which started
+    a Spark session after loading NumPy; there it would wait for ever.
+    """
+    n = len(matrix)
+    work = np.hstack([matrix.astype(float), np.eye(n)])
+    for k in range(n):
+        pivot = k + int(np.abs(work[k:, k]).argmax())
+        work[[k, pivot]] = work[[pivot, k]]
+        work[k] /= work[k, k]
+        factors = work[:, k].copy()
+        factors[k] = 0
+        work -= factors[:, None] * work[k]
+    return work[:, n:]
+
+
 def _best_pattern(price: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The pattern of highest total price that fits; ``price[l]`` belongs to length ``l``."""
     best = np.zeros(capacity + 1)
@@ -43,7 +61,7 @@ def _fractional_plan(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
     wanted = demand[lengths] + 1e-6 * (1 + np.arange(m) / m)
     patterns = np.diag((capacity // lengths).astype(float))
     inverse = np.diag(1 / np.diag(patterns))
-    amounts = inverse @ wanted
+    amounts = wanted / np.diag(patterns)
     least_cost, steady = 0.0, np.zeros(capacity + 1)
     for step in range(50 * m + 1000):
         price = np.zeros(capacity + 1)
@@ -67,10 +85,10 @@ def _fractional_plan(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
         leaves = int(ratios.argmin())
         patterns[:, leaves] = column
         if step % 100 == 99:
-            inverse = np.linalg.inv(patterns)
+            inverse = _inverse(patterns)
         else:
             row = inverse[leaves] / change[leaves]
-            inverse -= np.outer(change, row)
+            inverse -= change[:, None] * row
             inverse[leaves] = row
         amounts = np.maximum((inverse * wanted).sum(axis=1), 0)
     return patterns, amounts
