@@ -1,6 +1,6 @@
 """Mixing a corpus to target weights per domain, where each document belongs to domains in part.
 
-A word classifier, learned from labelled documents, gives each document a
+Words that tell domains apart, learned from labelled documents, gives each document a
 probability per domain.  Projected-gradient least squares then finds a
 non-negative rate for each document, as close to 1 as possible, such that the
 expected tokens per domain match the targets.
@@ -14,40 +14,64 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import materialize
 
-_BUCKETS = 1 << 12
+#: A word tells a domain if it is surely e ** _TELLING times as frequent there as elsewhere.
+_TELLING = 3.0
+#: Standard errors taken off a word's weight before it counts as sure.
+_ERRORS = 1.64
+#: Rates this close to a whole number are rounded to it, so that a slight correction neither drops nor repeats documents.
+_SLACK = 0.03
 
 
-def _buckets(text: str) -> Column:
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(_BUCKETS)).cast("int"))
+def _words(text: str) -> Column:
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}]+"), lambda w: w != "")
 
 
-def learn_domains(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Domains, their log-priors and a weight per domain and word bucket, from up to about ``max_rows`` labelled rows."""
+def _hashes(text: str) -> Column:
+    return F.array_distinct(F.transform(_words(text), lambda w: F.xxhash64(w)))
+
+
+def learn_domains(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[list[str], np.ndarray, dict[int, list[float]]]:
+    """Domains, the log-share of each among texts without telling words, and the weight of every telling word's hash per domain.
+
+    Learned from up to about ``max_rows`` labelled rows.
+    """
     named = labels.where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
-    sizes = {r["domain"]: r["count"] for r in named.groupBy("domain").count().collect()}
+    share = min(1.0, max_rows / max(1, named.count()))
+    sample = named.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = materialize(docs.select("doc_id", "text").join(sample, "doc_id").select("domain", _hashes("text").alias("words")), "labelled")
+    sizes = {r["domain"]: r["count"] for r in texts.groupBy("domain").count().collect()}
     domains, total = sorted(sizes), sum(sizes.values())
     if not domains:
         raise ValueError("no labelled documents to learn domains from")
-    share = min(1.0, max_rows / total)
-    sample = named.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    words = docs.select("doc_id", "text").join(sample, "doc_id").select("domain", F.explode(F.array_distinct(_buckets("text"))).alias("bucket"))
-    counts = np.zeros((len(domains), _BUCKETS))
-    for r in words.groupBy("domain", "bucket").count().collect():
-        counts[domains.index(r["domain"]), r["bucket"]] = r["count"]
-    sampled = np.array([[sizes[d] * share] for d in domains])
-    rest = sampled.sum() - sampled
-    inside, outside = (counts + 1) / (sampled + 20), (counts.sum(axis=0) - counts + 1) / (rest + 20)
-    weights = np.log(inside / outside)
-    # Words that tell little are left out, so that long texts don't add up noise.
-    weights[(np.abs(weights) < 1.0) | (counts.sum(axis=0) < 5)] = 0
-    return domains, np.log([sizes[d] / total for d in domains]), weights
-
-
-def _posteriors(priors: np.ndarray, weights: np.ndarray) -> Column:
-    """Probability of each domain for the column ``buckets``."""
-    table = [F.split(F.lit(",".join(f"{x:.4g}" for x in row)), ",").cast("array<double>") for row in weights]
-    score = lambda k: F.aggregate("buckets", F.lit(float(priors[k])), lambda acc, b: acc + F.get(table[k], b))
+    counts = texts.select("domain", F.explode("words").alias("word")).groupBy("word")
+    counts = counts.agg(F.count("*").alias("n"), *[F.count_if(F.col("domain") == d).alias(f"in_{k}") for k, d in enumerate(domains)])
+    weights = []
+    for k, d in enumerate(domains):
+        inside, outside = F.col(f"in_{k}") + 0.5, F.col("n") - F.col(f"in_{k}") + 0.5
+        ratio = F.log(inside / (sizes[d] + 1)) - F.log(outside / (total - sizes[d] + 1))
+        sure = ratio - _ERRORS * F.sqrt(1 / inside + 1 / outside)
+        weights.append(F.when(sure >= _TELLING, sure).otherwise(0.0))
+    telling = counts.where("n >= 5").select("word", F.array(*weights).alias("weights")).where(F.array_max("weights") > 0)
+    table = {r["word"]: list(r["weights"]) for r in telling.collect()}
+    plain = texts.where(F.size(_telling(table)) == 0).groupBy("domain").count().collect()
+    plain = {r["domain"]: r["count"] for r in plain}
+    shares = np.array([plain.get(d, 0) + 0.5 for d in domains])
+    return domains, np.log(shares / shares.sum()), table
+
+
+def _telling(table: dict[int, list[float]]) -> Column:
+    """The telling ones among the hashes in column ``words``."""
+    return F.filter("words", lambda w: w.isin(list(table)))
+
+
+def _posteriors(priors: np.ndarray, table: dict[int, list[float]]) -> Column:
+    """Probability of each domain for the column ``telling``."""
+    keys = F.lit(list(table) or [0])
+
+    def score(k: int) -> Column:
+        values = F.lit([w[k] for w in table.values()] or [0.0])
+        return F.aggregate("telling", F.lit(float(priors[k])), lambda acc, w: acc + F.get(values, (F.array_position(keys, w) - 1).cast("int")))
+
     odds = lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s)))
     share = lambda o: F.transform(o, lambda x: x / F.aggregate(o, F.lit(0.0), lambda a, b: a + b))
     return F.transform(F.array(F.array(*[score(k) for k in range(len(priors))])), lambda s: F.transform(F.array(odds(s)), share)[0])[0]
@@ -87,8 +111,9 @@ def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float], m
         schema = "tokens long, domain string, rate double, copies int"
         return docs.select("doc_id", *keep, F.from_json(F.lit("{}"), schema).alias("r")).select("doc_id", *keep, "r.*")
     domains, priors, table = learn_domains(docs, labels, max_labelled)
-    rows = docs.select("doc_id", *keep, F.xxhash64("doc_id", "text").alias("draw"), _buckets("text").alias("buckets"))
-    rows = rows.select("doc_id", *keep, "draw", F.size("buckets").cast("long").alias("tokens"), _posteriors(priors, table).alias("p"))
+    rows = docs.select("doc_id", *keep, F.xxhash64("doc_id", "text").alias("draw"), F.size(_words("text")).cast("long").alias("tokens"), _hashes("text").alias("words"))
+    rows = rows.select("doc_id", *keep, "draw", "tokens", _telling(table).alias("telling"))
+    rows = rows.select("doc_id", *keep, "draw", "tokens", _posteriors(priors, table).alias("p"))
     rows = materialize(rows, "posteriors")
     there = np.array([x or 0.0 for x in rows.agg(*[F.sum(F.col("tokens") * F.col("p")[k]) for k in range(len(domains))]).first()])
     wanted = np.array([weights.get(d, 0.0) for d in domains])
@@ -101,5 +126,6 @@ def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float], m
     draw = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*[F.lit(d) for d in domains])
     rated = rows.withColumn("rate", rate).withColumn("domain", F.get(names, (F.array_position("p", F.array_max("p")) - 1).cast("int")))
-    copies = (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    drawn = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
+    copies = F.when(F.abs(F.col("rate") - F.round("rate")) <= _SLACK, F.round("rate")).otherwise(drawn).cast("int")
     return rated.select("doc_id", *keep, "tokens", "domain", "rate", copies.alias("copies"))

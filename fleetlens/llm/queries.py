@@ -75,17 +75,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Share of all tokens that each kind of document should have in a training corpus.
-TARGET_WEIGHTS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+TARGET_WEIGHTS = {"clean": 0.995, "toxic": 0.005}
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents as good, poor or toxic."""
-    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    """Labelled documents as clean or toxic."""
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "clean")
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", kind.alias("domain"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that good, poor and toxic text have their target weights."""
+    """How often to use each document so that clean and toxic text have their target weights."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), TARGET_WEIGHTS)
 
 
