@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights per domain, where each document belongs to domains in part.
 
-Words that tell domains apart, learned from labelled documents, gives each document a
-probability per domain.  Projected-gradient least squares then finds a
-non-negative rate for each document, as close to 1 as possible, such that the
+Words that tell domains apart, learned from labelled documents, give each
+document a probability per domain.  Projected-gradient least squares then finds
+a non-negative rate for each document, as close to 1 as possible, such that the
 expected tokens per domain match the targets.
 """
 

@@ -145,13 +145,24 @@ def test_packing_places_every_token_once(docs):
     assert sum(r.length for r in rows) == sum(len(_ids(t)) + 1 for _, t in ROWS)
 
 
+def _fewest_bins(demand, capacity):
+    """No packing has fewer bins: items over half of a bin need one each, and small ones fill what these leave."""
+    volume, best = demand * np.arange(capacity + 1), 0
+    for small in range(capacity // 2 + 1):
+        middle = slice(capacity // 2 + 1, capacity - small + 1)
+        free = demand[middle].sum() * capacity - volume[middle].sum()
+        rest = max(0, -(-(volume[small : capacity // 2 + 1].sum() - free) // capacity))
+        best = max(best, demand[capacity // 2 + 1 :].sum() + rest)
+    return best
+
+
 def test_plan_uses_every_item_with_little_waste():
     demand = np.random.default_rng(1).integers(0, 50, 65)
     demand[0] = 0
     patterns = plan(demand, 64)
     assert all(sum(n * length for length, n in p.items()) <= 64 for p, _ in patterns)
     assert [sum(p.get(length, 0) * times for p, times in patterns) for length in range(65)] == demand.tolist()
-    assert sum(times for _, times in patterns) <= 1.02 * (demand * np.arange(65)).sum() / 64 + 1
+    assert sum(times for _, times in patterns) <= 1.01 * _fewest_bins(demand, 64)
 
 
 def test_nearest_vectors_equal_brute_force(spark):
