@@ -41,7 +41,9 @@ _INLINE = set(
 #: Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-_DEFAULT_COST = 4.0
+#: Elements that text consists of. Where nothing was learned about a tag, these are cheap and all others dear.
+_TEXT_ELEMENTS = _INLINE | set("blockquote br dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split())
+_TEXT_COST, _OTHER_COST = 0.5, 4.0
 
 
 def _pieces(page: str) -> Iterator[tuple[str, str]]:
@@ -78,7 +80,11 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     pieces = list(_pieces(page or ""))
     best, run, run_start, span = 0.0, 0.0, 0, (0, 0)
     for i, (tag, text) in enumerate(pieces):
-        run += -costs.get(tag.lstrip("/"), _DEFAULT_COST) if tag else len(text.split())
+        if tag:
+            name = tag.lstrip("/")
+            run -= costs.get(name, _TEXT_COST if name in _TEXT_ELEMENTS else _OTHER_COST)
+        else:
+            run += len(text.split())
         if run > best:
             best, span = run, (run_start, i + 1)
         elif run <= 0:
@@ -112,7 +118,7 @@ def _tag_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_tag_costs(pages: DataFrame, max_pages: int = 5000) -> dict[str, float]:
     """What each tag costs, from up to ``max_pages`` pages (html) that mark their main text with one ``article`` element.
 
-    Tags seen inside main text are cheap, those seen around it dear.  Tags that are too rare keep a fixed cost.
+    Tags seen inside main text are cheap, those seen around it dear.  Tags that are too rare keep a fixed cost of their kind.
     """
     marked = pages.select("html").where("html ilike '%<article%' and length(html) < 1000000").limit(max_pages)
     counted = marked.mapInArrow(_tag_counts, "tag string, inside boolean, n long").groupBy("tag").agg(
