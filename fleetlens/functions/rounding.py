@@ -38,8 +38,15 @@ def exact_mean(col: Column, input_scale: int = 2) -> Column:
 
     Integer scores use ``input_scale=0``; hours recorded to two places use 2.
     """
-    dec = col.cast(f"decimal(28,{input_scale})")
-    return F.try_divide(F.sum(dec), F.count(col).cast("decimal(20,0)"))
+    return exact_quotient(F.sum(col.cast(f"decimal(13,{input_scale})")), F.count(col))
+
+
+def exact_quotient(total: Column, count: Column) -> Column:
+    """A decimal(23) sum by a count, NULL on zero; these widths leave the quotient at least 14 places.
+
+    With fewer places the quotient is itself rounded, and rounding it again could go the wrong way.
+    """
+    return F.try_divide(total, count.cast("decimal(13,0)"))
 
 
 def exact_value(col: Column, places: int) -> Column:

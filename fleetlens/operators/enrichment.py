@@ -8,6 +8,8 @@ joined to the dimension.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,13 @@ AGE_BUCKETS = [(0.0, 2.0, "0-2 yrs"), (2.0, 4.0, "3-4 yrs"), (4.0, 6.0, "5-6 yrs
 AGE_BUCKET_LABELS = [label for _, _, label in AGE_BUCKETS]
 
 
-def enrich_orders(shipments: DataFrame) -> DataFrame:
-    """One row per order with year, month, month name, quarter, weekday and weekend flag."""
-    return unique_orders(shipments).select(*ORDER_COLUMNS).withColumns(calendar_columns("order_date"))
+def enrich_orders(shipments: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """One row per order with year, month, month name, quarter, weekday and weekend flag.
+
+    Only ``columns`` (and the order's id and date) are read and de-duplicated.
+    """
+    names = [c for c in ORDER_COLUMNS if c in {"order_id", "order_date", *columns}]
+    return unique_orders(shipments, names).select(*names).withColumns(calendar_columns("order_date"))
 
 
 def enrich_drivers(couriers: DataFrame, shipments: DataFrame, already_unique: bool = False) -> DataFrame:

@@ -34,11 +34,12 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 def preview_rows(orders: DataFrame, key: str = "order_id", n: int = 5) -> DataFrame:
     """The ``n`` distinct rows with the smallest key.
 
-    Copies are dropped by a hash aggregate (map-side first), and
-    ``orderBy().limit()`` plans as a per-partition top-n merged at the end,
-    never a full sort.
+    The ``n`` smallest keys are found first, from the key column alone; only
+    their rows are then read in full and compared.
     """
-    return orders.distinct().orderBy(key).limit(n)
+    smallest = orders.select(F.col(key).alias("_smallest")).distinct().orderBy("_smallest").limit(n)
+    found = orders.join(F.broadcast(smallest), F.col(key).eqNullSafe(F.col("_smallest")), "left_semi")
+    return found.distinct().orderBy(key).limit(n)
 
 
 def _whole_row(df: DataFrame) -> Column:
@@ -93,7 +94,7 @@ def profile_columns(df: DataFrame, table_name: str, key: str | None = None) -> D
     joined = long.join(distinct, "_k", "left")
     return joined.select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type", "null_count",
-        round_half_even(F.col("null_count") / F.col("_rows") * 100, 2).alias("null_pct"),
+        round_half_even(F.try_divide("null_count", "_rows") * 100, 2).alias("null_pct"),
         F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"), "sample_value",
     )
 
@@ -120,9 +121,9 @@ def order_audit(orders: DataFrame) -> DataFrame:
     return orders.agg(
         total.alias("total_orders"),
         F.count_if(is_cancelled()).alias("cancelled_orders"),
-        (F.count_if(is_cancelled()) / total * 100).alias("cancelled_pct"),
+        (F.try_divide(F.count_if(is_cancelled()), total) * 100).alias("cancelled_pct"),
         F.count_if(is_true("is_delayed")).alias("delayed_orders"),
-        (F.count_if(is_true("is_delayed")) / total * 100).alias("delayed_pct"),
+        (F.try_divide(F.count_if(is_true("is_delayed")), total) * 100).alias("delayed_pct"),
         F.count_if(F.col("actual_delivery_date").isNull()).alias("missing_delivery_date"),
         F.count_if(is_true("is_delayed") & F.col("delay_reason").isNull()).alias("missing_delay_reason"),
         F.min("csat").alias("csat_min"), F.max("csat").alias("csat_max"),
@@ -141,9 +142,10 @@ def date_span(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values found in more than one row, with how many distinct rows share them."""
-    counted = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("occurrences"), distinct_rows_count(df).alias("distinct_rows"))
-    return counted.filter(F.col("occurrences") > 1).select(
+    repeated = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+    # Keys are counted alone; whole rows are compared for repeated keys only.
+    rows = df.join(repeated.filter(F.col("occurrences") > 1), key)
+    return rows.groupBy(key, "occurrences").agg(distinct_rows_count(df).alias("distinct_rows")).select(
         F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"),
         F.col(key).cast("string").alias("key_value"), "occurrences", "distinct_rows")
 

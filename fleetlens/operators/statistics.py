@@ -82,7 +82,7 @@ def trend_lines(pairs: Sequence[tuple[DataFrame, str, str]], points: int = 100)
 
 
 def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Pairwise-complete Pearson r for every unordered pair, in long form (x earlier, y later).
+    """Pairwise-complete Pearson r for every unordered pair, in long form (x earlier, y later); an empty table has NULL r.
 
     Each row is stacked into one (pair, x value, y value) cell per pair and
     the cells are grouped by pair.  The partial aggregation runs in the scan's
@@ -98,7 +98,9 @@ def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_COL
         F.regr_count("yv", "xv").alias("n"), F.regr_sxx("yv", "xv").alias("sxx"),
         F.regr_syy("yv", "xv").alias("syy"), F.regr_sxy("yv", "xv").alias("sxy"))
     r = pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy"))
-    return moments.select("x", "y", "n", F.when(F.col("n") >= 2, r).alias("r"))
+    every_pair = features.sparkSession.createDataFrame(pairs, "x string, y string")
+    return every_pair.join(moments, ["x", "y"], "left").select(
+        "x", "y", F.coalesce("n", F.lit(0)).alias("n"), F.when(F.col("n") >= 2, r).alias("r"))
 
 
 def top_correlations(matrix: DataFrame, targets: Sequence[str] = ("csat", "is_delayed_int")) -> DataFrame:

@@ -27,6 +27,15 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 # ---- enriched tables -------------------------------------------------------
 
+#: What the reports on delivery service measure.
+SERVICE_COLUMNS = ["order_status", "is_delayed", "is_on_time", "csat", "delivery_hrs", "hub_processing_hrs"]
+
+
+def _dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Unique orders with calendar columns, and only the others that a report uses."""
+    return enrichment.enrich_orders(_t(spark, data_dir).shipments, columns)
+
+
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich_orders(_t(spark, data_dir).shipments)
 
@@ -72,11 +81,11 @@ def hub_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_trend(enrich_orders(spark, data_dir))
+    return reports.monthly_trend(_dated_orders(spark, data_dir, *SERVICE_COLUMNS))
 
 
 def hub_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hub_year_over_year(enrich_orders(spark, data_dir))
+    return reports.hub_year_over_year(_dated_orders(spark, data_dir, "order_status", "hub_name", "is_on_time", "csat"))
 
 
 def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +98,8 @@ def driver_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.csat_segments(enrich_orders(spark, data_dir))
+    return reports.csat_segments(
+        _dated_orders(spark, data_dir, "order_status", "is_delayed", "vehicle_type", "delivery_hrs", "csat"))
 
 
 def vehicle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +111,13 @@ def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.executive_kpis(enrich_orders(spark, data_dir), aged_vehicles(spark, data_dir),
+    return reports.executive_kpis(_dated_orders(spark, data_dir, *SERVICE_COLUMNS), aged_vehicles(spark, data_dir),
                                   enrich_drivers(spark, data_dir))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.kpi_cube(enrich_orders(spark, data_dir))
+    return reports.kpi_cube(
+        _dated_orders(spark, data_dir, "hub_name", "driver_id", "vehicle_code", *SERVICE_COLUMNS))
 
 
 # ---- profiling and data quality --------------------------------------------

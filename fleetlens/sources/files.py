@@ -66,12 +66,10 @@ def read_raw_order_files(spark: SparkSession, folder: str, headers: Mapping[str,
     all_found = found[0]
     for f in found[1:]:
         all_found = all_found & f
-    checked = first.withColumn(
-        "source_file",
-        F.when(all_found, F.element_at(F.split(F.col("_path"), "/"), -1)).otherwise(
-            F.raise_error(F.concat(F.lit("missing or incomplete header row in "), F.col("_path")))),
-    )
-    data = raw.join(checked, "_path").filter(F.col("_seq") != F.col("_head_seq"))
+    # The check is part of the row filter, which no column selection can drop.
+    missing = F.raise_error(F.concat(F.lit("missing or incomplete header row in "), F.col("_path"))).cast("boolean")
+    data = raw.join(first, "_path").filter(F.when(all_found, F.col("_seq") != F.col("_head_seq")).otherwise(missing))
+    data = data.withColumn("source_file", F.element_at(F.split(F.col("_path"), "/"), -1))
 
     def bound(raw_header: str):
         picks = [F.when(F.col(f"h{i}") == F.lit(raw_header), F.col(f"c{i}")) for i in range(width)]

@@ -30,6 +30,7 @@ Design:
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,32 +203,50 @@ def catch_up_hub_kpis(spark: SparkSession, table_dir: str) -> None:
 
 
 class FeedBatchWriter:
-    """``foreachBatch`` function applying one micro-batch of feed lines."""
+    """``foreachBatch`` function applying one micro-batch of feed lines.
 
-    def __init__(self, table_dir: str, compact_every: int = 20, refresh_hub_kpis: bool = True):
+    Commits are numbered throughout the table and marked with the stream and
+    its own batch number.  So a batch that runs again is skipped, while a
+    stream with a new checkpoint, which counts from 0 again, adds its lines.
+    One stream at a time may write to a table.
+    Without ``checkpoint_dir`` all callers count as one stream.
+    """
+
+    def __init__(self, table_dir: str, compact_every: int = 20, refresh_hub_kpis: bool = True,
+                 checkpoint_dir: str | None = None):
         self.table_dir = table_dir.rstrip("/")
+        self.checkpoint_dir = checkpoint_dir
+        self.stream_id = None if checkpoint_dir else "calls"
         self.compact_every = compact_every
         self.refresh_hub_kpis = refresh_hub_kpis
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        changes_root = f"{self.table_dir}/changes"
-        if epoch_id not in _committed_epochs(spark, changes_root):
+        changes_root, quarantine_root = f"{self.table_dir}/changes", f"{self.table_dir}/quarantine"
+        if self.stream_id is None:
+            # Spark keeps a stream's id in its checkpoint, so it outlives restarts.
+            self.stream_id = json.loads(spark.read.text(f"{self.checkpoint_dir}/metadata").first()["value"])["id"]
+        mark = f"-{self.stream_id}-{epoch_id}-"
+        committed = _committed_epochs(spark, changes_root)
+        number = next((n for n, name in committed.items() if mark in name), None)
+        if number is None:
+            number = max(committed, default=-1) + 1
             parsed = parse_feed(batch).persist()
             try:
-                version = f"{_epoch_name(epoch_id)}-{uuid.uuid4().hex[:8]}"
-                versioned.publish(rejected_lines(parsed), f"{self.table_dir}/quarantine", version=version)
+                version = f"{_epoch_name(number)}{mark}{uuid.uuid4().hex[:8]}"
+                if not any(mark in name for name in versioned.committed_versions(spark, quarantine_root)):
+                    versioned.publish(rejected_lines(parsed), quarantine_root, version=version)
                 winners = latest_lines(valid_lines(parsed).select(*LINE_COLUMNS, *ORDER_COLUMNS))
                 versioned.publish(winners.select(*CURRENT_COLUMNS), changes_root, version=version)
             finally:
                 parsed.unpersist()
         if self.refresh_hub_kpis:
             catch_up_hub_kpis(spark, self.table_dir)
-        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-            if epoch_id not in _committed_epochs(spark, f"{self.table_dir}/base"):
+        if self.compact_every and number > 0 and number % self.compact_every == 0:
+            if number not in _committed_epochs(spark, f"{self.table_dir}/base"):
                 base = current_orders(spark, self.table_dir)
                 versioned.publish(base, f"{self.table_dir}/base",
-                                  version=f"{_epoch_name(epoch_id)}-{uuid.uuid4().hex[:8]}")
+                                  version=f"{_epoch_name(number)}-{uuid.uuid4().hex[:8]}")
 
 
 def start_order_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -242,8 +261,9 @@ def start_order_stream(spark: SparkSession, landing_dir: str, table_dir: str, ch
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     lines = reader.parquet(landing_dir)
-    writer = lines.writeStream.foreachBatch(FeedBatchWriter(table_dir, compact_every, refresh_hub_kpis)).option(
-        "checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(
+        FeedBatchWriter(table_dir, compact_every, refresh_hub_kpis, checkpoint_dir)
+    ).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

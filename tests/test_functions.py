@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.calendar import calendar_columns
 from fleetlens.functions.parsing import parse_day_first, parse_decimal_point, parse_flag, parse_score, parse_whole_number
 from fleetlens.functions.ranking import global_positions, ntile_from_position, rank_by_value_counts
-from fleetlens.functions.rounding import exact_ratio, round_half_even, round_half_up
+from fleetlens.functions.rounding import exact_mean, exact_ratio, round_half_even, round_half_up
 
 
 def test_rounding_rules(spark):
@@ -91,3 +91,9 @@ def test_ntile_small_counts(spark):
         got = [r[0] for r in df.orderBy("p").select(ntile_from_position(F.col("p"), F.lit(total), 4)).collect()]
         want = [r[0] for r in df.select(F.ntile(4).over(Window.orderBy("p"))).orderBy("p").collect()]
         assert sorted(got) == sorted(want)
+
+
+def test_exact_mean_is_rounded_once(spark):
+    # 2,000 scores of 1 and one of 2 average 1.00049975...
+    scores = spark.range(2001).select(F.when(F.col("id") == 0, 2).otherwise(1).alias("score"))
+    assert scores.agg(round_half_up(exact_mean(F.col("score"), 0), 3)).first()[0] == 1.0

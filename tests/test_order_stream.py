@@ -11,6 +11,7 @@ from fleetlens.streaming.order_stream import (
     current_orders,
     hub_kpis,
     latest_hub_kpis,
+    start_order_stream,
 )
 
 FEED_COLUMNS = ORDER_FEED_SCHEMA.names
@@ -66,3 +67,12 @@ def test_incremental_hub_kpis_follow_moves_late_lines_replays_and_crashes(spark)
     east = dict(zip(["hub_name", "orders", "delayed_orders", "cancelled", "avg_csat"], expected[0]))
     assert east["orders"] == 3 and east["delayed_orders"] == 0
     assert abs(east["avg_csat"] - (4 + 4 + 2) / 3) < 1e-12
+
+
+def test_a_second_checkpoint_on_the_same_table_adds_its_lines(spark):
+    root = tempfile.mkdtemp(prefix="fleetlens-stream-")
+    for name, order in (("first", "10"), ("second", "11"), ("second", "12")):
+        _batch(spark, [_line(1, 1, 1, order, "North")]).write.mode("append").parquet(f"{root}/{name}-landing")
+        start_order_stream(spark, f"{root}/{name}-landing", f"{root}/orders", f"{root}/{name}-checkpoint").awaitTermination()
+    assert sorted(r.order_id for r in current_orders(spark, f"{root}/orders").collect()) == [10, 11, 12]
+    assert [r.orders for r in latest_hub_kpis(spark, f"{root}/orders").collect()] == [3]

@@ -81,8 +81,11 @@ def test_raw_files_bind_columns_by_header(spark):
 def test_raw_file_without_header_fails(spark):
     folder = _fresh("noheader")
     _write_tsv(os.path.join(folder, "batch_3.tsv"), ["7", "03/04/2023"] + [""] * 13, [["8"] + [""] * 14])
-    with pytest.raises(Exception):
-        read_raw_order_files(spark, folder).collect()
+    _write_tsv(os.path.join(one_line := _fresh("oneline"), "batch_4.tsv"), ["7", "03/04/2023"] + [""] * 13, [])
+    for lines in (read_raw_order_files(spark, folder), read_raw_order_files(spark, one_line)):
+        for read in (lines.collect, lines.count, lines.select("order_id").collect):
+            with pytest.raises(Exception, match="missing or incomplete header"):
+                read()
 
 
 def test_run_business_reports_counts(spark, sf_tiny):
