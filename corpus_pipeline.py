@@ -51,8 +51,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 2048 tokens."""
-    return pack_documents(docs, default_tokenizer(), end_id=1)
+    """Pack the documents into sequences of at most 2048 tokens, with the token ids of every piece."""
+    return pack_documents(docs, default_tokenizer(), end_id=1, with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -56,23 +56,33 @@ def _pieces(
             rank[order] = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
             rank += seen[size_class]
             seen += counts
-            raw = [closed[s : s + n].tobytes() for s, n in zip((at[doc] + start).tolist(), length.tolist(), strict=True)]
+            spans = list(zip((at[doc] + start).tolist(), length.tolist(), strict=True))
+            # Ids travel as narrow as the vocabulary allows and are widened once they are in place.
+            narrow = closed.astype(encode.dtype if end_id < 1 << 16 else "<u4") if with_ids else None
             yield pa.record_batch(
                 [
                     batch.column(0).slice(first, stop - first).take(pa.array(doc)),
                     pa.array(start),
                     pa.array(length),
-                    pa.array([zlib.crc32(x) for x in raw], pa.int64()),
+                    pa.array([zlib.crc32(closed[s : s + n]) for s, n in spans], pa.int64()),
                     pa.array(tokens[doc]),
                     pa.array(size_class.astype(np.int32)),
                     pa.array(np.full(len(doc), part, np.int64)),
                     pa.array(rank),
-                    pa.array(raw if with_ids else [None] * len(doc), pa.binary()),
+                    pa.array([narrow[s : s + n].tobytes() if with_ids else None for s, n in spans], pa.binary()),
                 ],
                 [c.split()[0] for c in _PIECES.split(", ")],
             )
 
 
+def _widened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the column ``ids`` as 32-bit numbers, whatever width it has."""
+    for batch in batches:
+        length, ids = batch.column("length").to_pylist(), batch.column("ids").to_pylist()
+        wide = [np.frombuffer(x, f"<u{len(x) // n}").astype("<u4").tobytes() for x, n in zip(ids, length, strict=True)]
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(wide, pa.binary()))
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 2048, step: int = 8, with_ids: bool = False
 ) -> DataFrame:
@@ -81,7 +91,8 @@ def pack_documents(
     Returns one row per piece: doc_id, start (the document's tokens before
     it), length, ids_crc32 (of its ids as little-endian unsigned 32-bit),
     doc_tokens (with the closing ``end_id``), sequence_id, offset (its place
-    in the sequence, gapless from 0) and, if asked for, the ids themselves.
+    in the sequence, gapless from 0) and, if asked for, the ids themselves in
+    the same form.  The pieces of a sequence come one after the other.
 
     Null and empty texts have the closing id alone.  Repeated rows and null
     doc_ids are packed like any other.  An empty table gives no rows.  Lengths
@@ -92,7 +103,7 @@ def pack_documents(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     pieces = materialize(
-        texts.mapInArrow(lambda b: _pieces(b, tokenizer_path, end_id, sequence_length, step, with_ids), _PIECES), "pieces"
+        texts.mapInArrow(lambda b: _pieces(b, tokenizer_path, end_id, sequence_length, step, with_ids), _PIECES), "pieces", "zstd"
     )
     counts = pieces.groupBy("size_class", "part").agg(F.count("*").alias("pieces"))
     demand = np.zeros(sequence_length // step + 1, np.int64)
@@ -109,7 +120,8 @@ def pack_documents(
 
     earlier = Window.partitionBy("size_class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("size_class", "part", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("rank_before"))
-    ranked = pieces.join(offsets, ["size_class", "part"]).withColumn("rank", F.col("rank_before") + F.col("part_rank"))
+    # One row per length and partition; the pieces with their ids stay where they are.
+    ranked = pieces.join(F.broadcast(offsets), ["size_class", "part"]).withColumn("rank", F.col("rank_before") + F.col("part_rank"))
     ranked, places = ranked.alias("p"), places.alias("q")
     at_place = (F.col("p.size_class") == F.col("q.size_class")) & F.col("rank").between(
         F.col("from_rank"), F.col("to_rank") - 1
@@ -118,7 +130,8 @@ def pack_documents(
     placed = ranked.join(F.broadcast(places), at_place).withColumn(
         "sequence_id", F.col("first_sequence") + F.expr("(rank - from_rank) div each")
     )
-    return placed.select(
+    packed = placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
         F.coalesce(F.sum("length").over(in_order), F.lit(0)).alias("offset"), *(["ids"] if with_ids else []),
     )
+    return packed.mapInArrow(_widened, packed.schema) if with_ids else packed

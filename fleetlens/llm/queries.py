@@ -44,8 +44,13 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 2048 tokens, each document closed by id 1."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"), default_tokenizer(), end_id=1)
+    """Write all documents as sequences of at most 2048 tokens, each document closed by id 1, and tell where each piece lies.
+
+    ids_crc32 is the CRC-32 of the piece's ids as they stand in the written sequences.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    packed = materialize(pack_documents(docs, default_tokenizer(), end_id=1, with_ids=True), "packed", "zstd")
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fleetlens.llm import quality_rules
 from fleetlens.llm.cutting_stock import plan
 from fleetlens.llm.html_text import main_text
@@ -145,6 +146,14 @@ def test_packing_places_every_token_once(docs):
     assert sum(r.length for r in rows) == sum(len(_ids(t)) + 1 for _, t in ROWS)
 
 
+def test_packed_corpus_holds_the_ids_of_every_document(spark, docs):
+    rows = corpus_pipeline.pack(spark, docs.where("doc_id != 9"), "").collect()
+    for i, text in ROWS:
+        if i not in (None, 9):
+            packed = b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i)
+            assert packed == np.array([*_ids(text), 1], "<u4").tobytes()
+
+
 def _fewest_bins(demand, capacity):
     """No packing has fewer bins: items over half of a bin need one each, and small ones fill what these leave."""
     volume, best = demand * np.arange(capacity + 1), 0
