@@ -20,26 +20,28 @@ def _words(line):
     return F.size(F.filter(F.split(line, "[ \\t-\\r]+"), lambda w: w != ""))
 
 
-def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines in ``lines`` (line, site, doc_id) on at least ``min_sites`` sites, with the first doc_id."""
+def widespread_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines in ``lines`` (line, site, doc_id, min_sites) on at least ``min_sites`` sites, with the first doc_id."""
     # Most lines are unique; plain minima tell them apart before any sketch is made.
     several = lines.groupBy("line").agg(
-        F.min("site").alias("low"), F.max("site").alias("high"), F.min("doc_id").alias("first_doc")
+        F.min("site").alias("low"), F.max("site").alias("high"), F.min("doc_id").alias("first_doc"),
+        F.max("min_sites").alias("min_sites"),
     )
-    several = several.where("low != high").select("line", "first_doc")
-    shared = materialize(lines.join(several, "line").select("line", "first_doc", "site").distinct(), "line-sites")
-    sketched = shared.groupBy("line", "first_doc").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 12)).alias("sites"))
-    unsure = F.abs(F.col("sites") - min_sites) <= F.lit(max(1.0, _UNSURE * min_sites))
+    several = several.where("low != high").select("line", "first_doc", "min_sites")
+    shared = materialize(lines.select("line", "site").join(several, "line").select("line", "first_doc", "min_sites", "site").distinct(), "line-sites")
+    sketched = shared.groupBy("line", "first_doc", "min_sites").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 12)).alias("sites"))
+    unsure = F.abs(F.col("sites") - F.col("min_sites")) <= F.greatest(F.lit(1.0), _UNSURE * F.col("min_sites"))
     exact = shared.join(sketched.where(unsure).select("line"), "line", "left_semi")
-    exact = exact.groupBy("line", "first_doc").agg(F.countDistinct("site").alias("sites"))
-    return sketched.where(~unsure).unionByName(exact).where(F.col("sites") >= min_sites)
+    exact = exact.groupBy("line", "first_doc", "min_sites").agg(F.countDistinct("site").alias("sites"))
+    return sketched.where(~unsure).unionByName(exact).where("sites >= min_sites")
 
 
 def remove_widespread_lines(docs: DataFrame, min_sites: int = 3, min_words: int = 5) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) without lines that appear on ``min_sites`` sites or more.
 
-    A line counts from ``min_words`` words on, compared without white space at
-    its ends.  The document with the smallest doc_id keeps it.  Two columns
+    Lines are compared without white space at their ends; blank ones stay.
+    Short lines also repeat by chance: each word that a line has less than
+    ``min_words`` asks for ``min_sites`` more sites.  The document with the smallest doc_id keeps it.  Two columns
     are added: removed_lines and removed_chars.
 
     Null and empty texts come back as they are.  A null source is a site of
@@ -52,12 +54,13 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 3, min_words: int
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("source", F.lit("\0"))).alias("site"),
         text_key.alias("text_key"), F.explode(F.split("text", "\n")).alias("content"),
     )
+    words = _words(F.col("content"))
+    needed = (F.lit(min_sites) * (1 + F.greatest(F.lit(0), min_words - words))).alias("min_sites")
     lines = materialize(
-        rows.where(_words(F.col("content")) >= min_words).select("doc_id", "site", "text_key", line_hash(F.col("content")).alias("line")),
-        "lines",
+        rows.where(words > 0).select("doc_id", "site", "text_key", line_hash(F.col("content")).alias("line"), needed), "lines"
     )
-    wide = widespread_lines(lines.select("line", "site", "doc_id"), min_sites).select("line", "first_doc")
-    gone = lines.join(wide, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    wide = widespread_lines(lines.select("line", "site", "doc_id", "min_sites")).select("line", "first_doc")
+    gone = lines.select("line", "doc_id", "text_key").join(wide, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
     gone = gone.groupBy("text_key").agg(F.collect_set("line").alias("_gone"))
     names = docs.columns
     kept = F.array_join(F.filter(F.split("d.text", "\n"), lambda x: ~F.array_contains("_gone", line_hash(x))), "\n")

@@ -89,6 +89,13 @@ def test_widespread_lines_stay_in_the_first_document_only(spark):
     assert {r.text for r in remove_widespread_lines(docs, min_sites=5).collect()} == {r[1] for r in rows}
 
 
+def test_short_lines_are_removed_when_more_sites_have_them(spark):
+    rows = [(i, f"this line is found here only {i}\n\nAll rights reserved." + "\nSee also:" * (i < 6), f"site{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in remove_widespread_lines(docs).collect()}
+    assert texts == {i: t if i == 0 else t.replace("\nAll rights reserved.", "") for i, t, _ in rows}
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     english, greek = "the cat and the dog went home with them ", "η γάτα και ο σκύλος πήγαν σπίτι μαζί "
     model = learn_languages(spark.createDataFrame([(english * 5, "en"), (greek * 5, "el"), (None, "en"), ("x", None)], "text string, lang string"))
