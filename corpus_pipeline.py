@@ -31,16 +31,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(unknown, docs["doc_id"].eqNullSafe(unknown["doc_id"]), "left_anti")
 
 
-def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat across sites, and documents that consist of nothing else."""
-    cleaned = remove_widespread_lines(docs).where("removed_lines = 0 or trim(text) != ''")
+def _without_widespread_lines(docs: DataFrame, max_share: float = 1.0) -> DataFrame:
+    """``docs`` without lines that repeat across sites, and without documents that consist of nothing else."""
+    cleaned = remove_widespread_lines(docs, max_share=max_share).where("removed_lines = 0 or trim(text) != ''")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove lines that repeat across sites.
+
+    A document with most of its words in such lines may be a copy.  It stays
+    whole here, so that it is still recognised as a near duplicate.
+    """
+    return _without_widespread_lines(docs, max_share=0.5)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    """Keep the first document of each group of near duplicates.
+
+    Lines that repeat across sites even without the copies are boilerplate of
+    documents that had stayed whole, and are removed now.
+    """
+    copies = materialize(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    single = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _without_widespread_lines(single).dropDuplicates(["doc_id", "text"])
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,13 +36,14 @@ def widespread_lines(lines: DataFrame) -> DataFrame:
     return sketched.where(~unsure).unionByName(exact).where("sites >= min_sites")
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = 3, min_words: int = 5) -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, min_sites: int = 3, min_words: int = 5, max_share: float = 1.0) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) without lines that appear on ``min_sites`` sites or more.
 
     Lines are compared without white space at their ends; blank ones stay.
     Short lines also repeat by chance: each word that a line has less than
-    ``min_words`` asks for ``min_sites`` more sites.  The document with the smallest doc_id keeps it.  Two columns
-    are added: removed_lines and removed_chars.
+    ``min_words`` asks for ``min_sites`` more sites.  The document with the smallest doc_id keeps it.  A document
+    that would lose more than ``max_share`` of its words stays whole.  Two
+    columns are added: removed_lines and removed_chars.
 
     Null and empty texts come back as they are.  A null source is a site of
     its own.  Repeated rows are treated alike; where only rows without doc_id
@@ -65,10 +66,14 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 3, min_words: int
     names = docs.columns
     kept = F.array_join(F.filter(F.split("d.text", "\n"), lambda x: ~F.array_contains("_gone", line_hash(x))), "\n")
     joined = docs.withColumn("_text_key", text_key).alias("d").join(gone.alias("g"), F.col("_text_key") == F.col("g.text_key"), "left")
-    cleaned = joined.withColumn("_kept", F.when(F.col("_gone").isNull(), F.col("d.text")).otherwise(kept))
+    cleaned = joined.withColumn("_cut", F.when(F.col("_gone").isNotNull(), kept))
+    if max_share < 1:
+        enough = _words(F.col("_cut")) >= (1 - max_share) * _words(F.col("d.text"))
+        cleaned = cleaned.withColumn("_cut", F.when(enough, F.col("_cut")))
+    cleaned = cleaned.withColumn("_kept", F.coalesce("_cut", "d.text"))
     n_lines = lambda c: F.when(c == "", 0).otherwise(F.size(F.split(c, "\n")))
     return cleaned.select(
         *[F.col("_kept").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in names],
-        F.when(F.col("_gone").isNull(), 0).otherwise(n_lines(F.col("d.text")) - n_lines(F.col("_kept"))).cast("long").alias("removed_lines"),
+        F.when(F.col("_cut").isNull(), 0).otherwise(n_lines(F.col("d.text")) - n_lines(F.col("_kept"))).cast("long").alias("removed_lines"),
         F.coalesce(F.length("d.text") - F.length("_kept"), F.lit(0)).cast("long").alias("removed_chars"),
     )

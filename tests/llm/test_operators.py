@@ -96,6 +96,17 @@ def test_short_lines_are_removed_when_more_sites_have_them(spark):
     assert texts == {i: t if i == 0 else t.replace("\nAll rights reserved.", "") for i, t, _ in rows}
 
 
+def test_edited_copies_on_many_sites_leave_one_document(spark):
+    lines = [" ".join(f"line{i}word{j}" for j in range(12)) for i in range(12)]
+    rows = [(i, "\n".join([*lines, f"edited by reader {i}"]), f"site{i}", 0) for i in range(6)]
+    notice = "this notice stands on very many sites and is longer than the text"
+    rows += [(i, f"only{i} here{i}\n{notice}", f"site{i}", 0) for i in range(10, 14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: rows[0][1], 10: rows[6][1], **{i: f"only{i} here{i}" for i in (11, 12, 13)}}
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     english, greek = "the cat and the dog went home with them ", "η γάτα και ο σκύλος πήγαν σπίτι μαζί "
     model = learn_languages(spark.createDataFrame([(english * 5, "en"), (greek * 5, "el"), (None, "en"), ("x", None)], "text string, lang string"))
