@@ -58,9 +58,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Use each document as often as the target weights ask for."""
+    """Use each document as often as the target weights ask for, and surely toxic ones never."""
     others = tuple(c for c in docs.columns if c != "doc_id")
-    mixed = mix_sources(docs, queries.labelled_domains(spark, sf_dir), queries.TARGET_WEIGHTS, keep=others)
+    labels = queries.labelled_domains(spark, sf_dir)
+    mixed = mix_sources(docs, labels, queries.TARGET_WEIGHTS, keep=others, unrepeated=("toxic",), unused=("toxic",))
     return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

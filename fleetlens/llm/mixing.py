@@ -20,6 +20,8 @@ _TELLING = 3.0
 _ERRORS = 1.64
 #: Rates this close to a whole number are rounded to it, so that a slight correction neither drops nor repeats documents.
 _SLACK = 0.03
+#: A document belongs to a domain surely from this probability on.
+_SURE = 0.95
 
 
 def _words(text: str) -> Column:
@@ -77,8 +79,8 @@ def _posteriors(priors: np.ndarray, table: dict[int, list[float]]) -> Column:
     return F.transform(F.array(F.array(*[score(k) for k in range(len(priors))])), lambda s: F.transform(F.array(odds(s)), share)[0])[0]
 
 
-def fit_rates(rows: DataFrame, target: np.ndarray, rounds: int = 20, tolerance: float = 1e-3) -> Column:
-    """The rate of each row of ``rows`` (tokens, p) as an expression; one sum over all rows per round."""
+def fit_rates(rows: DataFrame, target: np.ndarray, limit: Column, rounds: int = 20, tolerance: float = 1e-3) -> Column:
+    """The rate of each row of ``rows`` (tokens, p), at most ``limit``, as an expression; one sum over all rows per round."""
     k = len(target)
     p = [F.col("p")[i] for i in range(k)]
     cells = [F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k)]
@@ -90,11 +92,14 @@ def fit_rates(rows: DataFrame, target: np.ndarray, rounds: int = 20, tolerance:
         if np.abs(reached - target).max() <= tolerance * target.sum():
             break
         change = step @ (reached - target)
-        rate = F.greatest(F.lit(0.0), rate - sum((p[i] * float(change[i]) for i in range(k)), F.lit(0.0)))
+        rate = F.least(limit, F.greatest(F.lit(0.0), rate - sum((p[i] * float(change[i]) for i in range(k)), F.lit(0.0))))
     return rate
 
 
-def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float], max_labelled: int = 20_000, keep: tuple[str, ...] = ()) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float], max_labelled: int = 20_000, keep: tuple[str, ...] = (),
+    unrepeated: tuple[str, ...] = (), unused: tuple[str, ...] = (),
+) -> DataFrame:
     """How often to use each row of ``docs`` (doc_id, text) so that domains have the given shares of all tokens.
 
     ``labels`` has doc_id and domain; the classifier learns from a fixed
@@ -103,6 +108,10 @@ def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float], m
     tokens (words), domain (the likeliest), rate and copies: the rate rounded
     up or down by a hash of the row, so that sums over many rows match.
 
+    Documents of the domains in ``unrepeated`` are used once at most, even where
+    that leaves such a domain below its share.  Documents that surely belong to
+    a domain in ``unused`` get the rate 0, whatever the totals are.
+
     Null and empty texts have no tokens and keep the rate of their prior.
     Repeated rows are separate documents with equal rates.  An empty table
     gives no rows; labels without any domain are an error.
@@ -122,10 +131,17 @@ def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float], m
     wanted = wanted / wanted.sum()
     # The main domain is used once; the others follow from it.
     total = there[wanted.argmax()] / wanted.max()
-    rate = fit_rates(rows.select("tokens", "p"), wanted * total)
+    # A domain that can't be repeated has no more tokens than there are.
+    target = np.array([min(w, t) if d in unrepeated else w for d, w, t in zip(domains, wanted * total, there, strict=True)])
+    likeliest = F.array_position("p", F.array_max("p"))
+    once = likeliest.isin([k for k, d in enumerate(domains, 1) if d in unrepeated])
+    rate = fit_rates(rows.select("tokens", "p"), target, F.when(once, 1.0).otherwise(float("inf")))
+    for k, d in enumerate(domains):
+        if d in unused:
+            rate = F.when(F.col("p")[k] >= _SURE, 0.0).otherwise(rate)
     draw = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*[F.lit(d) for d in domains])
-    rated = rows.withColumn("rate", rate).withColumn("domain", F.get(names, (F.array_position("p", F.array_max("p")) - 1).cast("int")))
+    rated = rows.withColumn("rate", rate).withColumn("domain", F.get(names, (likeliest - 1).cast("int")))
     drawn = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
     copies = F.when(F.abs(F.col("rate") - F.round("rate")) <= _SLACK, F.round("rate")).otherwise(drawn).cast("int")
     return rated.select("doc_id", *keep, "tokens", "domain", "rate", copies.alias("copies"))

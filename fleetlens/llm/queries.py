@@ -90,8 +90,9 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that clean and toxic text have their target weights."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), TARGET_WEIGHTS)
+    """How often to use each document so that clean and toxic text have their target weights; toxic text is never repeated."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mix_sources(docs, labelled_domains(spark, data_dir), TARGET_WEIGHTS, unrepeated=("toxic",))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,17 @@ def test_mixing_meets_target_weights(spark):
     assert mix_sources(docs.limit(0), labels, {"a": 1.0}).count() == 0
 
 
+def test_rare_toxic_text_is_neither_repeated_nor_kept_where_unused(spark):
+    # Made-up words that tell two domains apart; one document in 500 is toxic, less than its target.
+    rows = [(i, "alpha beta gamma delta" if i % 500 else "omega sigma kappa theta") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "clean" if i % 500 else "toxic") for i in range(5000)], "doc_id long, domain string")
+    for unused, copies in (((), 1), (("toxic",), 0)):
+        mixed = mix_sources(docs, labels, {"clean": 0.995, "toxic": 0.005}, unrepeated=("toxic",), unused=unused).collect()
+        assert {r.copies for r in mixed if r.doc_id % 500 == 0} == {copies}
+        assert {r.copies for r in mixed if r.doc_id % 500} == {1}
+
+
 def _ids(text):
     from tokenizers import Tokenizer
 
