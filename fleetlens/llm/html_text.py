@@ -27,11 +27,16 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 #: Elements without main text.
 _ASIDE = set("aside button dialog footer form head iframe menu nav object select".split())
-#: Words in the class, id or role of elements without main text.
+#: Whole names in the class, id or role of elements without main text; a number at their end does not matter.
 _ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies"
     " consent disqus footer menu nav navbar navigation newsletter notice popup promo related replies respond share sharing"
-    " sidebar social sponsored subscribe".split()
+    " sidebar social sponsored subscribe"
+    " ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comment-respond comments-area comments-section"
+    " cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread footer-menu footer-nav left-sidebar main-menu main-nav"
+    " main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-comments post-navigation primary-menu"
+    " related-articles related-posts right-sidebar share-buttons sharing-buttons side-bar sidebar-left sidebar-right site-footer"
+    " site-nav site-navigation social-links social-media social-share top-nav widget-area".split()
 )
 #: Elements that don't end a block of text.
 _INLINE = set(
@@ -41,38 +46,105 @@ _INLINE = set(
 #: Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Open elements that the start of a block ends, and the elements around which they stay open.
+_PARAGRAPH_END = ({"p"}, set("button caption object table td th".split()))
+#: The same for elements whose start ends others.
+_OPTIONAL_ENDS = {
+    "li": [({"li"}, {"ul", "ol", "menu"}), _PARAGRAPH_END],
+    **dict.fromkeys(("dt", "dd"), [({"dt", "dd"}, {"dl"}), _PARAGRAPH_END]),
+    **dict.fromkeys(("td", "th"), [({"td", "th"}, {"table", "tr"})]),
+    "tr": [({"tr"}, {"table"})],
+    "option": [({"option"}, {"select"})],
+}
+
 #: Elements that text consists of. Where nothing was learned about a tag, these are cheap and all others dear.
 _TEXT_ELEMENTS = _INLINE | set("blockquote br dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split())
 _TEXT_COST, _OTHER_COST = 0.5, 4.0
 
 
-def _pieces(page: str) -> Iterator[tuple[str, str]]:
-    """(tag name, "") for each tag and ("", text) for each stretch of text outside asides; end tags begin with a slash."""
-    at, skipped, depth = 0, "", 0
-    in_article = 0
+def _ends_implied(name: str, opened: list[list], count: Counter[str]) -> int:
+    """How many of the ``opened`` elements stay open when an element called ``name`` starts; some end tags are optional."""
+    for ended, within in _OPTIONAL_ENDS.get(name, [_PARAGRAPH_END] if name not in _INLINE and name not in _VOID else []):
+        if any(count[e] for e in ended):
+            for k in range(len(opened) - 1, -1, -1):
+                if opened[k][0] in ended:
+                    return k
+                if opened[k][0] in within:
+                    break
+    return len(opened)
+
+
+def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element looks like one without main text, by its tag or a whole name in its class, id or role."""
+    if name in ("html", "body", "article", "main"):
+        return False
+    if name in _ASIDE or (name == "header" and not in_article):
+        return True
+    names = " ".join("".join(n) for n in _NAMES.findall(attributes)).lower().replace("_", "-") if attributes else ""
+    return any(n.rstrip("-0123456789") in _ASIDE_NAMES for n in names.split())
+
+
+def _pieces(page: str) -> list[tuple[str, str]]:
+    """(tag name, "") for each tag and ("", text) for each stretch of text outside asides; end tags begin with a slash.
+
+    An element that holds the article is no aside, whatever its name, nor is
+    one with most of the words where no article outside it is marked.
+    """
+    pieces: list[tuple[str, str]] = []
+    # Open elements: name, first piece, words before it, whether it looks like an aside.
+    opened: list[list] = []
+    count: Counter[str] = Counter()
+    # Finished ones: words inside, first piece, piece after the last.
+    asides, articles = [], []
+    at = words = 0
+
+    def close(down_to: int, end: int) -> None:
+        while len(opened) > down_to:
+            name, first, before, aside = opened.pop()
+            count[name] -= 1
+            if aside:
+                asides.append((words - before, first, end))
+            elif name == "article":
+                articles.append((words - before, first, end))
+
     for m in _TOKEN.finditer(page):
-        if m.start() > at and not skipped:
-            yield "", page[at : m.start()]
+        if m.start() > at:
+            pieces.append(("", page[at : m.start()]))
+            words += len(pieces[-1][1].split())
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
-        if skipped:
-            if name == skipped and not m[4].endswith("/"):
-                depth += -1 if m[2] else 1
-                if depth == 0:
-                    skipped = ""
+        if m[2]:
+            k = len(opened) - 1 if count[name] else -1
+            while k >= 0 and opened[k][0] != name:
+                # The end of an inline element ends no block around it.
+                k = -1 if name in _INLINE and opened[k][0] not in _INLINE else k - 1
+            if k >= 0:
+                close(k + 1, len(pieces))
+            pieces.append(("/" + name, ""))
+            if k >= 0:
+                close(k, len(pieces))
             continue
-        if name == "article":
-            in_article = max(0, in_article + (-1 if m[2] else 1))
-        if not m[2] and name not in _VOID and name not in ("html", "body", "article", "main"):
-            words = {w for n in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(n).lower())} if m[4] else set()
-            if name in _ASIDE or (name == "header" and not in_article) or words & _ASIDE_NAMES:
-                skipped, depth = name, 1
-                continue
-        yield m[2] + name, ""
-    if at < len(page) and not skipped:
-        yield "", page[at:]
+        close(_ends_implied(name, opened, count), len(pieces))
+        if name not in _VOID and not m[4].endswith("/"):
+            opened.append([name, len(pieces), words, _is_aside(name, m[4], count["article"] > 0)])
+            count[name] += 1
+        pieces.append((name, ""))
+    if at < len(page):
+        pieces.append(("", page[at:]))
+        words += len(pieces[-1][1].split())
+    close(0, len(pieces))
+
+    _, main_first, main_end = max(articles, key=lambda a: a[0], default=(0, 0, len(pieces)))
+    kept, done = [], 0
+    for inside, first, end in sorted(asides, key=lambda a: a[1]):
+        holds_article = bool(articles) and first <= main_first and main_end <= end
+        holds_most = 2 * inside > words and main_first <= first and end <= main_end
+        if first >= done and not holds_article and not holds_most:
+            kept += pieces[done:first]
+            done = end
+    return kept + pieces[done:]
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:

@@ -225,3 +225,17 @@ def test_main_text_of_a_page():
     )
     assert main_text(page, {}) == "A title\nSome & bold words that make a text.\nThe end of it."
     assert main_text(None, {}) == main_text("", {}) == main_text("<p></p>", {}) == ""
+
+
+def test_main_text_inside_elements_named_like_asides():
+    text = "Some plain words that make a text of a certain length. " * 3
+    for wrapper in ("layout no-sidebar", "post comments-open", "sidebar"):
+        for tag in ("div", "article"):
+            page = f"<body><div class='{wrapper}'><{tag}><p>{text}</p></{tag}></div><div class='footer'>Imprint</div></body>"
+            assert main_text(page, {}) == text.strip()
+
+
+def test_main_text_after_asides_without_end_tags():
+    text = "Some plain words that make a text of a certain length."
+    assert main_text(f"<body><p class=ad>Buy this<p>{text}<p>{text}</body>", {}) == f"{text}\n{text}"
+    assert main_text(f"<body><ul><li class=promo>Buy this<li>{text}<li>{text}</ul></body>", {}) == f"{text}\n{text}"
