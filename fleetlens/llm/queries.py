@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.html_text import extract_main_text, learn_tag_costs
@@ -17,6 +20,7 @@ from fleetlens.llm.storage import materialize, read_corpus_table
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokens import default_tokenizer
 from fleetlens.llm.vector_join import nearest_vectors
+from fleetlens.llm.whitening import covariances, fit_whitening, vector_sums, whiten
 from fleetlens.sources.scratch import work_folder
 
 
@@ -115,3 +119,41 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def _fixed_point(vector: str) -> Column:
+    """Entries in steps of 1/1024, moved to positive integers; null for vectors with null or non-finite entries."""
+    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    return F.when(finite, F.transform(vector, lambda c: F.try_add(F.floor(c.cast("double") * 1024), F.lit(100_000))))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest components of every embedding, uncorrelated and of variance one.
+
+    deviation is the squared distance to the mean times the squared number of
+    vectors (null where it exceeds a long), explained a component's share of
+    all variance, and identity_error how far the results' covariance is from
+    the identity.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", _fixed_point("embedding").alias("embedding")).where("embedding is not null")
+    fitted = fit_whitening(vectors, components=8)
+    white = materialize(whiten(vectors, fitted), "whitened")
+    results = white.select("vec_id", F.col("whitened").alias("embedding"))
+    spread = covariances(results, vector_sums(results)) if fitted else {}
+    error = max((float(np.abs(c - np.eye(len(c))).max()) for c in spread.values()), default=0.0)
+
+    def described(dims: int) -> DataFrame:
+        w = fitted[dims]
+        offsets = F.zip_with("embedding", F.lit([int(s) for s in w.total]), lambda x, s: (w.n * x - s).cast("decimal(19,0)"))
+        squares = F.aggregate(offsets, F.lit(0).cast("decimal(38,0)"), lambda sum_, x: (sum_ + x * x).cast("decimal(38,0)"))
+        rows = white.where(F.size("embedding") == dims).select("vec_id", squares.try_cast("bigint").alias("deviation"), F.posexplode("whitened"))
+        explained = F.lit([float(v / w.trace) for v in w.variances])
+        return rows.select(
+            "vec_id", (F.col("pos") + 1).alias("component"), F.lit(w.n).cast("bigint").alias("n"), "deviation",
+            F.col("col").alias("whitened"), explained[F.col("pos")].alias("explained"), F.lit(error).alias("identity_error"),
+        )
+
+    usable = [described(dims) for dims in fitted if len(fitted[dims].variances)]
+    none = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    return reduce(DataFrame.unionByName, usable) if usable else spark.createDataFrame([], none)
