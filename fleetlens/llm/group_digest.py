@@ -1,0 +1,45 @@
+"""A digest of how two tokenizers cut a text, for comparing alignments without their ids."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterable, Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
+
+from fleetlens.llm.alignment import aligned_texts
+
+
+@cache
+def _numerals(size: int) -> np.ndarray:
+    """The numbers below ``size`` in decimal, followed by a comma, a bar or a semicolon."""
+    return np.array([[f"{i}{mark}".encode() for i in range(size)] for mark in ",|;"], object)
+
+
+def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out: list[str] = []
+        for _, n, a, b, a_sizes, b_sizes, groups in aligned_texts(batch):
+            both = a_sizes + b_sizes
+            ends = np.cumsum(both)
+            ids, marks = np.zeros(both.sum(), np.int64), np.zeros(both.sum(), np.int64)
+            of_a = np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
+            is_b = np.ones(len(ids), bool)
+            is_b[of_a] = False
+            ids[of_a], ids[is_b] = a, b
+            marks[ends - b_sizes - 1], marks[ends - 1] = 1, 2
+            size = 1 << int(max(ids.max(initial=0), 1 << 16)).bit_length()
+            words = _numerals(size)[marks, ids].tolist()
+            at = np.append(0, ends)[np.append(0, np.cumsum(groups))].tolist()
+            for start, stop in zip(at[:-1], at[1:], strict=True):
+                out.append(hashlib.sha256(b"".join(words[start:stop])[:-1]).hexdigest() if stop > start else "")
+        yield pa.record_batch([*batch.columns, pa.array(out, pa.string())], [*batch.schema.names, "groups_sha256"])
+
+
+def with_group_digest(aligned: DataFrame) -> DataFrame:
+    """``aligned`` with groups_sha256: the SHA-256 of ``a1,a2|b1;a3|b2,b3`` (ids of each group in order), empty without tokens."""
+    return aligned.mapInArrow(_digests, StructType([*aligned.schema.fields, StructField("groups_sha256", StringType())]))

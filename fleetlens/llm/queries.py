@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.alignment import align_tokens, score_links
+from fleetlens.llm.group_digest import with_group_digest
 from fleetlens.llm.html_text import extract_main_text, learn_tag_costs
 from fleetlens.llm.language import LanguageModel, identify_languages, learn_languages
 from fleetlens.llm.line_spread import remove_widespread_lines
@@ -18,7 +20,7 @@ from fleetlens.llm.quality_rules import judge_quality
 from fleetlens.llm.sharding import shard_documents
 from fleetlens.llm.storage import materialize, read_corpus_table
 from fleetlens.llm.token_files import read_token_files, write_token_files
-from fleetlens.llm.tokens import default_tokenizer
+from fleetlens.llm.tokens import default_pieces, default_tokenizer
 from fleetlens.llm.vector_join import nearest_vectors
 from fleetlens.llm.whitening import covariances, fit_whitening, vector_sums, whiten
 from fleetlens.sources.scratch import work_folder
@@ -145,9 +147,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def described(dims: int) -> DataFrame:
         w = fitted[dims]
-        offsets = F.zip_with("embedding", F.lit([int(s) for s in w.total]), lambda x, s: (w.n * x - s).cast("decimal(19,0)"))
-        squares = F.aggregate(offsets, F.lit(0).cast("decimal(38,0)"), lambda sum_, x: (sum_ + x * x).cast("decimal(38,0)"))
-        rows = white.where(F.size("embedding") == dims).select("vec_id", squares.try_cast("bigint").alias("deviation"), F.posexplode("whitened"))
+        offsets = F.zip_with("embedding", F.lit([int(s) for s in w.total]), lambda x, s: w.n * x - s)
+        squares = F.aggregate(offsets, F.lit(0).cast("bigint"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+        rows = white.where(F.size("embedding") == dims).select("vec_id", squares.alias("deviation"), F.posexplode("whitened"))
         explained = F.lit([float(v / w.trace) for v in w.variances])
         return rows.select(
             "vec_id", (F.col("pos") + 1).alias("component"), F.lit(w.n).cast("bigint").alias("n"), "deviation",
@@ -157,3 +159,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = [described(dims) for dims in fitted if len(fitted[dims].variances)]
     none = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
     return reduce(DataFrame.unionByName, usable) if usable else spark.createDataFrame([], none)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how well their tokens agree with the rest of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = materialize(with_group_digest(align_tokens(docs, default_tokenizer(), default_pieces())), "aligned", "zstd")
+    counted = aligned.withColumns({
+        "n_a": F.size("a").cast("bigint"), "n_b": F.size("b").cast("bigint"), "n_groups": F.size("a_sizes").cast("bigint"),
+    })
+    return score_links(counted, keep=("doc_id", "n_a", "n_b", "n_groups", "groups_sha256"))

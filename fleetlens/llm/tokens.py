@@ -57,6 +57,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_pieces() -> str:
+    """Path of the SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where units begin: each text, each ASCII blank after a character that is surely not blank, each mark after a letter.
 
@@ -101,9 +106,12 @@ class WordCachedEncoder:
             return [t.id for t in self._model.tokenize(unit.decode("latin-1").translate(self._characters))]
         return self._tokenizer.encode(unit.decode("utf-8"), add_special_tokens=False).ids
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _unit_starts(data, offsets)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in ``data``, and the offset of each text's first id (one more at the end)."""
-        starts = _unit_starts(data, offsets)
+        starts = self._starts(data, offsets)
         ends = np.append(starts[1:], len(data))
         hashes = span_hashes(data, starts, ends)
         slots = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
