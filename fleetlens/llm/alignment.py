@@ -12,7 +12,9 @@ every task; the links of rarer pairs meet their counts in a join.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,9 @@ _ID_BITS = 20
 #: Tokens of a side that are linked at a time.
 _TOKENS = 1 << 18
 
-_ALIGNED = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
-_OPEN = "row long, doc_id long, part int, equal boolean, a array<int>, b array<int>, a_cuts array<int>, b_cuts array<int>"
+_ALIGNED = "doc_id long, n_groups long, a binary, b binary, a_closes binary, b_closes binary"
+_TOKEN_COLUMNS = ["n_groups", "a", "b", "a_closes", "b_closes"]
+_OPEN = "row long, doc_id long, part int, equal boolean, a binary, b binary, a_cuts binary, b_cuts binary"
 
 _loaded: dict[tuple[str, str], tuple[ByteLevelTokens, PieceTokens]] = {}
 
@@ -59,8 +62,22 @@ def _tokens(encode: ByteLevelTokens | PieceTokens, data: np.ndarray, offsets: np
     return ids, np.repeat(np.arange(len(at) - 1), np.diff(at)), np.diff(covered[at]) == np.diff(offsets)
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, pa.int32()))
+def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """``counts[i]`` values in row i, as bytes."""
+    offsets = (np.append(0, np.cumsum(counts)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _aligned_batch(doc_ids: pa.Array, whole: Fragment, a_counts: np.ndarray, b_counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of complete texts, whose tokens follow each other in one fragment."""
+    columns = []
+    for ids, cuts, counts in ((whole.a, whole.a_cuts, a_counts), (whole.b, whole.b_cuts, b_counts)):
+        closes = np.zeros(len(ids), np.uint8)
+        closes[cuts - 1] = 1
+        columns.append((_binary(ids.astype("<u4"), counts), _binary(closes, counts)))
+    groups = np.diff(np.searchsorted(whole.a_cuts, np.append(0, np.cumsum(a_counts)), "right"))
+    (a, a_closes), (b, b_closes) = columns
+    return pa.record_batch([doc_ids, pa.array(groups, pa.int64()), a, b, a_closes, b_closes], ["doc_id", "n_groups", "a", "b", "a_closes", "b_closes"])
 
 
 def _align(batches: Iterable[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
@@ -78,15 +95,7 @@ def _align(batches: Iterable[pa.RecordBatch], paths: tuple[str, str]) -> Iterato
             a, a_text, b, b_text = a[equal[a_text]], a_text[equal[a_text]], b[equal[b_text]], b_text[equal[b_text]]
             # All texts of the slice are one fragment, closed at the end of each text.
             whole = fragment(a, np.cumsum(a_side.lengths[a]), b, np.cumsum(b_side.lengths[b]))
-            groups = np.bincount(a_text[whole.a_cuts - 1], minlength=n) if len(whole.a_cuts) else np.zeros(n, np.int64)
-            yield pa.record_batch(
-                [
-                    batch.column(0).slice(start, n),
-                    _lists(a, np.bincount(a_text, minlength=n)), _lists(b, np.bincount(b_text, minlength=n)),
-                    _lists(np.diff(whole.a_cuts, prepend=0), groups), _lists(np.diff(whole.b_cuts, prepend=0), groups),
-                ],
-                ["doc_id", "a", "b", "a_sizes", "b_sizes"],
-            )
+            yield _aligned_batch(batch.column(0).slice(start, n), whole, np.bincount(a_text, minlength=n), np.bincount(b_text, minlength=n))
 
 
 def byte_ranges(data: bytes, size: int, longest_word: int) -> list[tuple[int, int, int, int]]:
@@ -121,7 +130,7 @@ def _ranges(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 def _open_batch(row: int, doc_id: int | None, part: int, equal: bool, f: Fragment) -> pa.RecordBatch:
     arrays = [pa.array([row], pa.int64()), pa.array([doc_id], pa.int64()), pa.array([part], pa.int32()), pa.array([equal])]
-    arrays += [_lists(x, np.array([len(x)])) for x in (f.a, f.b, f.a_cuts, f.b_cuts)]
+    arrays += [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (f.a, f.b, f.a_cuts, f.b_cuts)]
     return pa.record_batch(arrays, ["row", "doc_id", "part", "equal", "a", "b", "a_cuts", "b_cuts"])
 
 
@@ -144,10 +153,17 @@ def _range_fragments(batches: Iterable[pa.RecordBatch], paths: tuple[str, str])
 def _joined(table: pa.Table) -> pa.Table:
     """Neighbouring fragments of one text as one."""
     rows = sorted(table.to_pylist(), key=lambda r: r["part"])
-    parts = [Fragment(*(np.array(r[c], np.int32) for c in ("a", "b", "a_cuts", "b_cuts"))) for r in rows]
+    parts = [Fragment(*(np.frombuffer(r[c], np.int32) for c in ("a", "b", "a_cuts", "b_cuts"))) for r in rows]
     return pa.Table.from_batches([_open_batch(rows[0]["row"], rows[0]["doc_id"], rows[0]["part"] // FAN_IN, all(r["equal"] for r in rows), join(parts))])
 
 
+def _completed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, equal, *arrays in zip(*batch.columns, strict=True):
+            whole = Fragment(*(np.frombuffer(x.as_buffer(), np.int32) for x in arrays)) if equal.as_py() else join([])
+            yield _aligned_batch(pa.array([doc_id.as_py()], pa.int64()), whole, np.array([len(whole.a)]), np.array([len(whole.b)]))
+
+
 def _align_long(docs: DataFrame, paths: tuple[str, str], range_bytes: int) -> DataFrame:
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     columns = "row long, doc_id long, part int, skip int, stop int, bytes binary"
@@ -157,9 +173,7 @@ def _align_long(docs: DataFrame, paths: tuple[str, str], range_bytes: int) -> Da
     while parts > 1:
         found = found.groupBy("row", F.floor(F.col("part") / FAN_IN).alias("into")).applyInArrow(_joined, _OPEN)
         parts = -(-parts // FAN_IN)
-    sizes = lambda cuts: F.transform(cuts, lambda c, i: c - F.when(i > 0, F.get(cuts, i - 1)).otherwise(0))
-    columns = {"a": F.col("a"), "b": F.col("b"), "a_sizes": sizes(F.col("a_cuts")), "b_sizes": sizes(F.col("b_cuts"))}
-    return found.select("doc_id", *[F.when(F.col("equal"), c).otherwise(F.array().cast("array<int>")).alias(name) for name, c in columns.items()])
+    return found.select("doc_id", "equal", "a", "b", "a_cuts", "b_cuts").mapInArrow(_completed, _ALIGNED)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -167,8 +181,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int
 
     ``byte_level`` is a byte-level BPE file of the tokenizers library,
     ``pieces`` a SentencePiece model.  ``a`` and ``b`` hold their ids of the
-    text with a space before it; ``a_sizes`` and ``b_sizes`` say how many of
-    them each group has.
+    text with a space before it (binary, little-endian unsigned 32-bit);
+    ``a_closes`` and ``b_closes`` have a byte per id, 1 where it ends a group.
 
     Texts that are null or empty, or that either tokenizer does not give back
     byte for byte, have no tokens and no groups.  Repeated rows give repeated
@@ -181,20 +195,27 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int
     return short.unionByName(_align_long(texts.where(is_long), paths, range_bytes))
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and the number of them in each row."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), pc.list_value_length(column).to_numpy(zero_copy_only=False)
+def _flat(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column, and the number of them before each row and in total."""
+    if not len(column):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
+    values = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    values = values[at[0] : at[-1]].view(dtype)
+    return values, (at - at[0]) // values.itemsize
 
 
 def aligned_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, rows, a, b, a_sizes, b_sizes, groups of each row) for some rows of an aligned batch at a time."""
-    size = np.cumsum(_flat(batch.column("a"))[1]) // _TOKENS
-    edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
+    total = np.cumsum(pc.binary_length(batch.column("a_closes")).to_numpy(zero_copy_only=False)) // _TOKENS
+    edges = [0, *(np.flatnonzero(np.diff(total)) + 1).tolist(), batch.num_rows]
     for start, stop in zip(edges[:-1], edges[1:], strict=True):
-        (a, _), (b, _), (a_sizes, groups), (b_sizes, _) = (
-            _flat(batch.column(c).slice(start, stop - start)) for c in ("a", "b", "a_sizes", "b_sizes")
-        )
-        yield start, stop - start, a, b, a_sizes, b_sizes, groups
+        part = batch.slice(start, stop - start)
+        (a, _), (b, _) = (_flat(part.column(c), "<u4") for c in ("a", "b"))
+        sizes = [np.diff(np.flatnonzero(_flat(part.column(c), "u1")[0]), prepend=-1) for c in ("a_closes", "b_closes")]
+        yield start, stop - start, a.astype(np.int64), b.astype(np.int64), *sizes, part.column("n_groups").to_numpy()
 
 
 def _links(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -210,6 +231,29 @@ def _links(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield start, n, found >> 2 * _ID_BITS, found & ((1 << 2 * _ID_BITS) - 1), links
 
 
+@cache
+def _numerals(size: int) -> np.ndarray:
+    """The numbers below ``size`` in decimal, followed by a comma, a bar or a semicolon."""
+    return np.array([[f"{i}{mark}".encode() for i in range(size)] for mark in ",|;"], object)
+
+
+def group_digests(batch: pa.RecordBatch) -> list[str]:
+    """The SHA-256 of ``a1,a2|b1;a3|b2,b3`` for each row: the ids of each group in order; empty without tokens."""
+    out: list[str] = []
+    for _, _, a, b, a_sizes, b_sizes, groups in aligned_texts(batch):
+        ends = np.cumsum(a_sizes + b_sizes)
+        ids, marks, is_b = np.zeros(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int8), np.ones(len(a) + len(b), bool)
+        of_a = np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
+        is_b[of_a] = False
+        ids[of_a], ids[is_b] = a, b
+        marks[ends - b_sizes - 1], marks[ends - 1] = 1, 2
+        words = _numerals(1 << max(16, int(ids.max(initial=0)).bit_length()))[marks, ids].tolist()
+        at = np.append(0, ends)[np.append(0, np.cumsum(groups))].tolist()
+        for start, stop in zip(at[:-1], at[1:], strict=True):
+            out.append(hashlib.sha256(b"".join(words[start:stop])[:-1]).hexdigest() if stop > start else "")
+    return out
+
+
 def _count(batches: Iterable[pa.RecordBatch], most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """How many texts hold each pair; a task passes on what it has counted once it holds ``most`` entries."""
     pairs, texts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -231,13 +275,13 @@ def _count(batches: Iterable[pa.RecordBatch], most: int = 1 << 21) -> Iterator[p
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """pair, texts (how many rows of ``aligned`` link the two ids) and best (no other partner of the first id has more)."""
-    counted = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(_count, "pair long, texts long")
+    counted = aligned.select(*_TOKEN_COLUMNS).mapInArrow(_count, "pair long, texts long")
     counted = counted.groupBy("pair").agg(F.sum("texts").alias("texts"))
     same_first = Window.partitionBy(F.shiftright("pair", _ID_BITS))
     return counted.withColumn("best", F.col("texts") == F.max("texts").over(same_first))
 
 
-def _supported(batches: Iterable[pa.RecordBatch], kept: int, common: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterable[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     pairs, texts, best = common
     for batch in batches:
         for start, n, row, pair, links in _links(batch):
@@ -248,38 +292,40 @@ def _supported(batches: Iterable[pa.RecordBatch], kept: int, common: tuple[np.nd
             def per_row(values: np.ndarray) -> np.ndarray:
                 return np.diff(np.append(0, np.cumsum(values))[before])
 
-            support = np.zeros((2, len(pair)), np.int64)
-            support[:, known] = links[known] * texts[at[known]], links[known] * best[at[known]]
+            support, is_best = np.zeros((2, len(pair)), np.int64)
+            support[known], is_best[known] = links[known] * texts[at[known]], links[known] * best[at[known]]
             rare = pa.StructArray.from_arrays([pa.array(pair[~known]), pa.array(links[~known])], ["pair", "links"])
             rare_at = np.append(0, np.cumsum(per_row(~known))).astype(np.int32)
             part = batch.slice(start, n)
+            counts = [pc.cast(pc.binary_length(part.column(c)), pa.int64()) for c in ("a_closes", "b_closes")]
             yield pa.record_batch(
-                [*part.columns[:kept], pa.array(per_row(links)), pa.array(per_row(support[1])), pa.array(per_row(support[0])), pa.ListArray.from_arrays(rare_at, rare)],
-                [*part.schema.names[:kept], "n_links", "n_best", "count_sum", "rare"],
+                [
+                    part.column("doc_id"), *counts, part.column("n_groups"), pa.array(group_digests(part)),
+                    *(pa.array(per_row(x)) for x in (links, is_best, support)), pa.ListArray.from_arrays(rare_at, rare),
+                ],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "n_best", "count_sum", "rare"],
             )
 
 
-def score_links(aligned: DataFrame, keep: tuple[str, ...] = ("doc_id",), common_pairs: int = COMMON_PAIRS) -> DataFrame:
-    """For every row of ``aligned``: n_links, n_best and count_sum, beside the columns in ``keep``.
+def score_alignment(aligned: DataFrame, common_pairs: int = COMMON_PAIRS) -> DataFrame:
+    """How well the tokens of every row of ``aligned`` agree with the rest of the corpus.
 
     A link is a token of ``a`` and one of ``b`` in the same group.  Its count is
     the number of rows that link the same two ids; n_best counts the links
     whose count is the highest of their first id, ties included, and count_sum
-    adds up all counts.  Rows without tokens have zeros.
+    adds up all counts.  n_a, n_b, n_groups and n_links say how many there are.
+    groups_sha256 tells different alignments apart (see ``group_digests``).
+    Rows without tokens have zeros and an empty digest.
     """
     pairs = materialize(count_pairs(aligned), "token-pairs")
     top = pairs.orderBy(F.desc("texts"), "pair").limit(common_pairs).toArrow().sort_by("pair")
     common = tuple(top[c].to_numpy().copy() for c in ("pair", "texts", "best"))
-    kept = [f"keep_{i}" for i in range(len(keep))]
-    chosen = aligned.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(keep, kept, strict=True)], "a", "b", "a_sizes", "b_sizes")
-    fields = [f"{k} {chosen.schema[k].dataType.simpleString()}" for k in kept]
-    schema = ", ".join([*fields, "n_links long, n_best long, count_sum long, rare array<struct<pair: long, links: long>>"])
-    scored = chosen.mapInArrow(lambda b: _supported(b, len(kept), common), schema)
+    numbers = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, n_best long, count_sum long"
+    scored = aligned.select("doc_id", *_TOKEN_COLUMNS).mapInArrow(lambda b: _scored(b, common), numbers + ", rare array<struct<pair: long, links: long>>")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "token-links")
     rare = scored.select("row", F.inline("rare")).join(pairs, "pair").groupBy("row").agg(
         F.sum(F.col("links") * F.col("texts")).alias("more"), F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("more_best")
     )
-    both = lambda own, more: (F.col(own) + F.coalesce(F.col(more), F.lit(0))).alias(own)
-    return scored.join(rare, "row", "left").select(
-        *[F.col(k).alias(c) for c, k in zip(keep, kept, strict=True)], "n_links", both("n_best", "more_best"), both("count_sum", "more")
-    )
+    both = lambda own, more: F.col(own) + F.coalesce(F.col(more), F.lit(0))
+    joined = scored.join(rare, "row", "left").withColumns({"n_best": both("n_best", "more_best"), "count_sum": both("count_sum", "more")})
+    return joined.drop("row", "rare", "more", "more_best")

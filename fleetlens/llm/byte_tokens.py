@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from fleetlens.llm.tokens import WordCachedEncoder
 
 _SPACE = "▁"
+_SPACE_BYTES = _SPACE.encode()
 
 
 class ByteLevelTokens(WordCachedEncoder):
@@ -31,7 +32,7 @@ class ByteLevelTokens(WordCachedEncoder):
 class PieceTokens(WordCachedEncoder):
     """A SentencePiece BPE in whose pieces a space only follows other spaces, so that texts fall apart before spaces.
 
-    ``unequal`` is the id given to words whose pieces have other bytes than the word.
+    ``unequal`` is the id given to words whose pieces do not have the word's bytes.
     """
 
     def __init__(self, path: str):
@@ -42,10 +43,13 @@ class PieceTokens(WordCachedEncoder):
         pieces = [self._model.id_to_piece(i) for i in range(count)]
         if any(_SPACE in p.lstrip(_SPACE) for p in pieces):
             raise ValueError(f"{path} has pieces that cross words")
-        is_byte = [self._model.is_byte(i) for i in range(count)]
-        self._bytes = [bytes([int(p[3:5], 16)]) if b else p.replace(_SPACE, " ").encode() for p, b in zip(pieces, is_byte, strict=True)]
+        self._space = self._model.piece_to_id(_SPACE)
         self.unequal = count
-        self.lengths = np.array([*map(len, self._bytes), 0])
+        #: Bytes of text per piece; ``unequal`` and unknown pieces have none, which no text matches.
+        self.lengths = np.zeros(count + 1, np.int64)
+        for i, piece in enumerate(pieces):
+            if not self._model.is_unknown(i):
+                self.lengths[i] = 1 if self._model.is_byte(i) else len(piece.replace(_SPACE, " ").encode())
         self.dtype = np.dtype("<u2") if count < 1 << 16 else np.dtype("<u4")
         self._pool = np.zeros(1 << 24, self.dtype)
         self._clear()
@@ -57,7 +61,7 @@ class PieceTokens(WordCachedEncoder):
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(begins)
 
-    def _word_ids(self, unit: bytes) -> list[int]:
-        # Every unit begins with a space, which the model adds again.
-        ids = self._model.encode(unit[1:].decode("utf-8"), num_threads=1) if len(unit) > 1 else [self._model.piece_to_id(_SPACE)]
-        return ids if b"".join(self._bytes[i] for i in ids) == unit else [self.unequal]
+    def _ids_of(self, units: list[bytes]) -> list[list[int]]:
+        # Every unit begins with a space, which the model adds again; it also takes its own mark for one.
+        found = self._model.encode([unit[1:].decode("utf-8") for unit in units], num_threads=1)
+        return [[self.unequal] if _SPACE_BYTES in unit else ids or [self._space] for unit, ids in zip(units, found, strict=True)]

@@ -8,8 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.alignment import align_tokens, score_links
-from fleetlens.llm.group_digest import with_group_digest
+from fleetlens.llm.alignment import align_tokens, score_alignment
 from fleetlens.llm.html_text import extract_main_text, learn_tag_costs
 from fleetlens.llm.language import LanguageModel, identify_languages, learn_languages
 from fleetlens.llm.line_spread import remove_widespread_lines
@@ -164,8 +163,4 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers cut every document, and how well their tokens agree with the rest of the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    aligned = materialize(with_group_digest(align_tokens(docs, default_tokenizer(), default_pieces())), "aligned", "zstd")
-    counted = aligned.withColumns({
-        "n_a": F.size("a").cast("bigint"), "n_b": F.size("b").cast("bigint"), "n_groups": F.size("a_sizes").cast("bigint"),
-    })
-    return score_links(counted, keep=("doc_id", "n_a", "n_b", "n_groups", "groups_sha256"))
+    return score_alignment(materialize(align_tokens(docs, default_tokenizer(), default_pieces()), "aligned", "zstd"))

@@ -106,6 +106,9 @@ class WordCachedEncoder:
             return [t.id for t in self._model.tokenize(unit.decode("latin-1").translate(self._characters))]
         return self._tokenizer.encode(unit.decode("utf-8"), add_special_tokens=False).ids
 
+    def _ids_of(self, units: list[bytes]) -> list[list[int]]:
+        return [self._word_ids(unit) for unit in units]
+
     def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return _unit_starts(data, offsets)
 
@@ -121,7 +124,7 @@ class WordCachedEncoder:
             _, first, where = np.unique(hashes[missing], return_index=True, return_inverse=True)
             chosen = missing[first]
             raw = data.tobytes()
-            ids = [self._word_ids(raw[s:e]) for s, e in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)]
+            ids = self._ids_of([raw[s:e] for s, e in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)])
             new_counts = np.fromiter(map(len, ids), np.int32, len(ids))
             flat = np.array([t for x in ids for t in x], self.dtype)
             if self._used + len(flat) > len(self._pool):

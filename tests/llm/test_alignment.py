@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetlens.llm import queries
-from fleetlens.llm.alignment import align_tokens, byte_ranges, score_links
+from fleetlens.llm.alignment import align_tokens, byte_ranges, score_alignment
 from fleetlens.llm.fragments import fragment, join
 from fleetlens.llm.tokens import default_pieces, default_tokenizer
 
@@ -104,16 +104,14 @@ def test_ranges_cover_the_text_and_are_read_from_word_to_word():
 @pytest.mark.parametrize(("range_bytes", "common"), [(1 << 16, 1 << 18), (64, 10), (700, 0)])
 def test_alignment_equals_encoding_each_text_by_itself(spark, range_bytes, common):
     df = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, TEXTS[0]])], "doc_id long, text string")
-    aligned = queries.with_group_digest(align_tokens(df, default_tokenizer(), default_pieces(), range_bytes))
-    aligned = aligned.selectExpr("*", "size(a) n_a", "size(b) n_b", "size(a_sizes) n_groups")
-    rows = score_links(aligned, ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256"), common).orderBy("doc_id").collect()
+    rows = score_alignment(align_tokens(df, default_tokenizer(), default_pieces(), range_bytes), common).orderBy("doc_id").collect()
     got = [(r["n_a"], r["n_b"], r["n_groups"], r["n_links"], r["n_best"], r["count_sum"], r["groups_sha256"]) for r in rows]
     assert got == _expected([*TEXTS, TEXTS[0]])
 
 
 def test_no_documents(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
-    assert score_links(align_tokens(df, default_tokenizer(), default_pieces())).collect() == []
+    assert score_alignment(align_tokens(df, default_tokenizer(), default_pieces())).collect() == []
 
 
 def test_aligned_documents_of_a_folder(spark, odd_dir):
