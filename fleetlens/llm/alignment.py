@@ -38,8 +38,10 @@ COMMON_PAIRS = 1 << 18
 
 #: A pair of ids is one number: the first id above this many bits, the second below.
 _ID_BITS = 20
+#: Bytes of short texts that are tokenized at a time.
+_SLICE_BYTES = 1 << 18
 #: Tokens of a side that are linked at a time.
-_TOKENS = 1 << 18
+_TOKENS = 1 << 17
 
 _ALIGNED = "doc_id long, n_groups long, a binary, b binary, a_closes binary, b_closes binary"
 _TOKEN_COLUMNS = ["n_groups", "a", "b", "a_closes", "b_closes"]
@@ -83,7 +85,7 @@ def _aligned_batch(doc_ids: pa.Array, whole: Fragment, a_counts: np.ndarray, b_c
 def _align(batches: Iterable[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     a_side, b_side = _tokenizers(*paths)
     for batch in batches:
-        for start, stop in slices(batch.column(1)):
+        for start, stop in slices(batch.column(1), _SLICE_BYTES):
             texts = pc.fill_null(batch.column(1).slice(start, stop - start), "")
             spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
             data, offsets = utf8_bytes(spaced)

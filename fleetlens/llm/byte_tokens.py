@@ -8,8 +8,6 @@ same bytes.
 from __future__ import annotations
 
 import numpy as np
-from tokenizers import Tokenizer
-
 from fleetlens.llm.tokens import WordCachedEncoder
 
 _SPACE = "▁"
@@ -22,7 +20,7 @@ class ByteLevelTokens(WordCachedEncoder):
     def __init__(self, path: str):
         super().__init__(path)
         self._tokenizer.encode_special_tokens = True
-        vocabulary = Tokenizer.from_file(path).get_vocab()
+        vocabulary = self._tokenizer.get_vocab()
         #: Bytes per token; every character of a byte-level entry stands for one.
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
