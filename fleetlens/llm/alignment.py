@@ -152,18 +152,22 @@ def _range_fragments(batches: Iterable[pa.RecordBatch], paths: tuple[str, str])
             yield _open_batch(row, doc_id, part, equal, fragment(*tokens) if equal else join([]))
 
 
-def _joined(table: pa.Table) -> pa.Table:
-    """Neighbouring fragments of one text as one."""
+def _neighbours(table: pa.Table) -> tuple[dict, bool, Fragment]:
+    """The first row, whether all tokens have the bytes of the text, and the joined fragments of one text."""
     rows = sorted(table.to_pylist(), key=lambda r: r["part"])
     parts = [Fragment(*(np.frombuffer(r[c], np.int32) for c in ("a", "b", "a_cuts", "b_cuts"))) for r in rows]
-    return pa.Table.from_batches([_open_batch(rows[0]["row"], rows[0]["doc_id"], rows[0]["part"] // FAN_IN, all(r["equal"] for r in rows), join(parts))])
+    return rows[0], all(r["equal"] for r in rows), join(parts)
 
 
-def _completed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, equal, *arrays in zip(*batch.columns, strict=True):
-            whole = Fragment(*(np.frombuffer(x.as_buffer(), np.int32) for x in arrays)) if equal.as_py() else join([])
-            yield _aligned_batch(pa.array([doc_id.as_py()], pa.int64()), whole, np.array([len(whole.a)]), np.array([len(whole.b)]))
+def _joined(table: pa.Table) -> pa.Table:
+    first, equal, f = _neighbours(table)
+    return pa.Table.from_batches([_open_batch(first["row"], first["doc_id"], first["part"] // FAN_IN, equal, f)])
+
+
+def _completed(table: pa.Table) -> pa.Table:
+    first, equal, f = _neighbours(table)
+    f = f if equal else join([])
+    return pa.Table.from_batches([_aligned_batch(pa.array([first["doc_id"]], pa.int64()), f, np.array([len(f.a)]), np.array([len(f.b)]))])
 
 
 def _align_long(docs: DataFrame, paths: tuple[str, str], range_bytes: int) -> DataFrame:
@@ -172,10 +176,10 @@ def _align_long(docs: DataFrame, paths: tuple[str, str], range_bytes: int) -> Da
     ranges = materialize(numbered.mapInArrow(lambda b: _ranges(b, range_bytes), columns), "text-ranges", "zstd")
     parts = (ranges.agg(F.max("part")).first()[0] or 0) + 1
     found = ranges.repartition("row", "part").mapInArrow(lambda b: _range_fragments(b, paths), _OPEN)
-    while parts > 1:
+    while parts > FAN_IN:
         found = found.groupBy("row", F.floor(F.col("part") / FAN_IN).alias("into")).applyInArrow(_joined, _OPEN)
         parts = -(-parts // FAN_IN)
-    return found.select("doc_id", "equal", "a", "b", "a_cuts", "b_cuts").mapInArrow(_completed, _ALIGNED)
+    return found.groupBy("row").applyInArrow(_completed, _ALIGNED)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int = RANGE_BYTES) -> DataFrame:

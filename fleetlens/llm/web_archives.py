@@ -44,7 +44,6 @@ _CAPTURES = (
     "file string, position long, record_id string, type string, date string, url string, ip string, mime string, "
     "truncated boolean, payload_digest string, payload_bytes long"
 )
-_COLUMNS = [c.split()[0] for c in _CAPTURES.split(", ")]
 
 
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes, bool]]:
@@ -85,7 +84,9 @@ def _converted(file: str, position: int, fields: dict[str, str], block: bytes, t
     head = block.find(_END) + len(_END) if is_response and _END in block else 0
     payload = memoryview(block)[head:]
     digest = hashlib.sha256(payload).hexdigest()
-    date = datetime.strptime(fields["date"][:14].ljust(14, "0"), "%Y%m%d%H%M%S").replace(tzinfo=UTC)
+    # Early captures may lack the time, or more.
+    date = fields["date"][:14]
+    date = datetime.strptime(date + "19700101000000"[len(date) :], "%Y%m%d%H%M%S").replace(tzinfo=UTC)
     name = f"{file.rpartition('/')[2]}:{position}:{fields['url']}:{digest}"
     identifier = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
     kind = "response" if is_response else "resource"
@@ -134,7 +135,7 @@ def _revisits(captures: DataFrame, smallest: int) -> DataFrame:
     first = F.min(F.struct("date", "file", "position", "record_id", "url")).alias("first")
     originals = known.groupBy("payload_digest").agg(first, F.count("*").alias("copies")).where("copies > 1")
     repeated = known.select("file", "position", "payload_digest").join(originals, "payload_digest")
-    return repeated.where("record_id != first.record_id" if "record_id" in repeated.columns else "(file, position) != (first.file, first.position)").select(
+    return repeated.where("file != first.file or position != first.position").select(
         "file", "position", F.col("first.record_id").alias("refers_to"), F.col("first.url").alias("refers_to_url"), F.col("first.date").alias("refers_to_date")
     )
 
