@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # day/month/year with an optional time of day: groups day, month, year, hour, minute, second
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2})(?::([0-5]?\d))?)?$"
 WHOLE_NUMBER_PATTERN = r"^\d+$"
 DECIMAL_POINT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 

@@ -48,6 +48,15 @@ def two_sided_p(r: Column, n: Column) -> Column:
     return F.when((n >= 3) & r.isNotNull(), ib)
 
 
+def chi_square_tail(x: Column, degrees: Column) -> Column:
+    """Chance of a chi-square value of at least ``x``: the upper regularised incomplete gamma function; NULL for NULLs."""
+    q = F.try_reflect(
+        F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ"),
+        F.coalesce(degrees / F.lit(2.0), F.lit(1.0)).cast("double"), F.coalesce(x / F.lit(2.0), F.lit(0.0)).cast("double"),
+    ).cast("double")
+    return F.when(x.isNotNull() & (degrees > 0), q)
+
+
 def slope_stderr(r: Column, sxx: Column, syy: Column, n: Column) -> Column:
     """Standard error of the least-squares slope."""
     return F.when((n > 2) & (sxx > 0), F.sqrt((F.lit(1.0) - r * r) * syy / sxx / (n - 2)))

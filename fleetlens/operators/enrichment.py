@@ -29,13 +29,14 @@ AGE_BUCKETS = [(0.0, 2.0, "0-2 yrs"), (2.0, 4.0, "3-4 yrs"), (4.0, 6.0, "5-6 yrs
 AGE_BUCKET_LABELS = [label for _, _, label in AGE_BUCKETS]
 
 
-def enrich_orders(shipments: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+def enrich_orders(shipments: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, already_unique: bool = False) -> DataFrame:
     """One row per order with year, month, month name, quarter, weekday and weekend flag.
 
     Only ``columns`` (and the order's id and date) are read and de-duplicated.
+    ``already_unique``: ``shipments`` already holds one row per order.
     """
     names = [c for c in ORDER_COLUMNS if c in {"order_id", "order_date", *columns}]
-    return unique_orders(shipments, names).select(*names).withColumns(calendar_columns("order_date"))
+    return order_rows(shipments, names, already_unique).select(*names).withColumns(calendar_columns("order_date"))
 
 
 def enrich_drivers(couriers: DataFrame, shipments: DataFrame, already_unique: bool = False) -> DataFrame:

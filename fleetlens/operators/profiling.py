@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.rounding import round_half_even
-from fleetlens.operators.cleaning import is_cancelled, is_true
+from fleetlens.operators.cleaning import is_cancelled, is_delivered, is_true
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -131,6 +131,24 @@ def order_audit(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_rule_violations(orders: DataFrame) -> DataFrame:
+    """One row per order and data-quality rule that it breaks; a NULL breaks no rule but that of missing dates."""
+    status, delayed, on_time = F.col("order_status"), F.col("is_delayed"), F.col("is_on_time")
+    delivered_at, reason = F.col("actual_delivery_date"), F.col("delay_reason")
+    rules = {
+        "unknown_status": ~(is_delivered() | is_cancelled()),
+        "cancelled_with_delivery": is_cancelled() & delivered_at.isNotNull(),
+        "delivered_without_date": is_delivered() & delivered_at.isNull(),
+        "delivered_before_ordered": delivered_at < F.col("order_date"),
+        "delay_without_reason": delayed & reason.isNull(),
+        "reason_without_delay": ~delayed & reason.isNotNull(),
+        "flags_disagree": delayed == on_time,
+        "csat_out_of_range": ~F.col("csat").between(1, 5),
+    }
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
+    return orders.select("order_id", F.explode(broken).alias("rule"))
+
+
 def date_span(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """First and last calendar date of each timestamp column."""
     aggs = []

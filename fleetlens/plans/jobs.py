@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import analyses, enrichment, feed, profiling, statistics
+from fleetlens.operators import analyses, enrichment, factors, feed, history, profiling, statistics
 from fleetlens.operators.cleaning import is_delivered, unique_orders
 from fleetlens.plans import reports
 from fleetlens.sources.tables import ALL_TABLES, SOURCE_TABLES, Tables
@@ -150,6 +150,11 @@ def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_status", "is_delayed", "actual_delivery_date", "delay_reason", "csat", "delivery_hrs"]))
 
 
+def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.order_rule_violations(_orders(spark, data_dir, [
+        "order_date", "actual_delivery_date", "order_status", "is_delayed", "is_on_time", "delay_reason", "csat"]))
+
+
 def date_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.date_span(_t(spark, data_dir).shipments, ["order_date", "actual_delivery_date"])
 
@@ -282,6 +287,11 @@ def hub_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _t(spark, data_dir).depots)
 
 
+def hub_benchmark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = _orders(spark, data_dir, ["hub_name", "is_delayed", "order_status", "delay_reason"])
+    return factors.hub_benchmark_audit(orders, analyses.hub_on_time_ranking(orders, _t(spark, data_dir).depots))
+
+
 def delivered_csat_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir, ["order_status", "csat"]).filter(is_delivered())
     return analyses.value_distribution(orders, "csat", "orders")
@@ -346,28 +356,27 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlation_matrix(order_features(spark, data_dir))
 
 
-def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.top_correlations(correlation_matrix(spark, data_dir))
+def csat_levers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factors.csat_levers(order_features(spark, data_dir))
 
 
-# ---- order feed -------------------------------------------------------------
+def delay_factor_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    orders = _orders(spark, data_dir, ["order_date", "hub_name", "vehicle_type", "driver_id", "is_delayed"])
+    return factors.delay_factor_tests(orders, t.depots, t.couriers)
 
-def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.ingest_order_feed(_t(spark, data_dir).order_feed)
 
+def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.top_correlations(correlation_matrix(spark, data_dir))
 
-def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return feed.merge_order_feed(t.shipments, feed.ingest_order_feed(t.order_feed))
 
+# ---- order feed -------------------------------------------------------------
 
 def feed_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return feed.feed_batch_summary(t.order_feed, t.shipments)
 
 
-def refresh_hub_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched hubs recomputed over the orders after the feed is merged in."""
+def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    merged = feed.merge_order_feed(t.shipments, feed.ingest_order_feed(t.order_feed))
-    return enrichment.enrich_hubs(t.depots, merged, PERIOD_MONTHS)
+    return history.late_line_audit(t.order_feed, feed.ingest_order_feed(t.order_feed), t.feed_arrivals)

@@ -38,11 +38,11 @@ RAW_ORDER_HEADERS = {
 
 
 def read_raw_order_files(spark: SparkSession, folder: str, headers: Mapping[str, str] = RAW_ORDER_HEADERS,
-                         encoding: str = "UTF-16") -> DataFrame:
+                         encoding: str = "UTF-16", quote: str = "") -> DataFrame:
     """One row per data line of every file in ``folder``, columns bound by header name.
 
-    Values are the exact field text (no quoting, no trimming); an empty
-    field is NULL.  A file whose first row lacks any expected header fails
+    Values are the exact field text (no trimming; quotes are text unless
+    ``quote`` names their character); an empty field is NULL.  A file whose first row lacks any expected header fails
     the read, as does an unreadable file.
     """
     width = len(headers)
@@ -53,22 +53,23 @@ def read_raw_order_files(spark: SparkSession, folder: str, headers: Mapping[str,
         .option("header", "false")
         .option("encoding", encoding)
         .option("multiLine", "true")
-        .option("quote", "")
+        .option("quote", quote)
+        .option("escape", quote or "\\")
         .option("mode", "FAILFAST")
         .csv(folder)
         .select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_seq"))
     )
-    first = raw.groupBy("_path").agg(F.min_by(F.struct(*[f"c{i}" for i in range(width)]), F.col("_seq")).alias("_h"),
-                                     F.min("_seq").alias("_head_seq"))
+    line = F.struct(*[f"c{i}" for i in range(width)])
+    first = raw.groupBy("_path").agg(F.min_by(line, F.col("_seq")).alias("_h"))
     header_cols = [F.col(f"_h.c{i}").alias(f"h{i}") for i in range(width)]
-    first = first.select("_path", "_head_seq", *header_cols)
+    first = first.select("_path", "_h", *header_cols)
     found = [F.array_contains(F.array(*[F.col(f"h{i}") for i in range(width)]), F.lit(h)) for h in headers.values()]
     all_found = found[0]
     for f in found[1:]:
         all_found = all_found & f
     # The check is part of the row filter, which no column selection can drop.
     missing = F.raise_error(F.concat(F.lit("missing or incomplete header row in "), F.col("_path"))).cast("boolean")
-    data = raw.join(first, "_path").filter(F.when(all_found, F.col("_seq") != F.col("_head_seq")).otherwise(missing))
+    data = raw.join(first, "_path").filter(F.when(all_found, ~line.eqNullSafe(F.col("_h"))).otherwise(missing))
     data = data.withColumn("source_file", F.element_at(F.split(F.col("_path"), "/"), -1))
 
     def bound(raw_header: str):

@@ -57,6 +57,7 @@ FLEET_UNITS_SCHEMA = flat_schema(
     "vehicle_id bigint, vehicle_code string, vehicle_model string, vehicle_status string, purchase_date date, "
     "breakdowns int, maintenance_alert int"
 )
+FEED_ARRIVALS_SCHEMA = flat_schema("batch_id bigint, arrived_at timestamp_ntz")
 
 SCHEMAS: dict[str, StructType] = {
     "shipments": SHIPMENTS_SCHEMA,
@@ -64,6 +65,7 @@ SCHEMAS: dict[str, StructType] = {
     "depots": DEPOTS_SCHEMA,
     "couriers": COURIERS_SCHEMA,
     "fleet_units": FLEET_UNITS_SCHEMA,
+    "feed_arrivals": FEED_ARRIVALS_SCHEMA,
 }
 
 SOURCE_TABLES = ["shipments", "couriers", "depots", "fleet_units"]
@@ -80,7 +82,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the five tables of one data folder."""
+    """Lazy accessors for the tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

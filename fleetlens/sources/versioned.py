@@ -39,7 +39,14 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def _commit(spark: SparkSession, root: str, version: str) -> None:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def commit(spark: SparkSession, root: str, version: str) -> None:
+    """Make a completely written version visible."""
     fs, _, jvm = _fs(spark, root)
     marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{COMMITS}/{version}")
     fs.create(marker, False).close()
@@ -56,7 +63,7 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", options: dict | None
     version = version or new_version_name()
     path = f"{root.rstrip('/')}/{version}"
     df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
-    _commit(df.sparkSession, root, version)
+    commit(df.sparkSession, root, version)
     return path
 
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["shipments", "order_feed", "depots", "couriers", "fleet_units"]
+TABLES = ["shipments", "order_feed", "depots", "couriers", "fleet_units", "feed_arrivals"]
 
 
 def run_reference(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

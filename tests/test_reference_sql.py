@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlens.plans import jobs, pipelines
+from fleetlens.plans import feed_jobs, jobs, pipelines
 from fleetlens.reference_sql import reference_sql
 from tests.compare import check_query
 
@@ -16,7 +16,7 @@ SQL = reference_sql()
 
 
 def query(name):
-    return getattr(jobs, name, None) or getattr(pipelines, name)
+    return next(getattr(module, name) for module in (jobs, pipelines, feed_jobs) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
