@@ -123,8 +123,9 @@ def label_words(scores: np.ndarray, text: np.ndarray, texts: int, penalty: float
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
+    """Every row with lang_pred, score and spans; the second column is the text."""
     for batch in batches:
-        for start, stop in slices(batch.column(1), 8 << 20):
+        for start, stop in slices(batch.column(1), 2 << 20):
             part = batch.slice(start, stop - start)
             triples, script, starts, ends, text = _features(part.column(1))
             n, k = part.num_rows, len(model.languages)
@@ -150,13 +151,31 @@ def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, penalty: f
             names = [model.languages[b] if ok else "und" for b, ok in zip(best.tolist(), known.tolist(), strict=True)]
             yield pa.record_batch(
                 [
-                    *part.columns[:1], *part.columns[2:], pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0)),
+                    *part.columns, pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0)),
                     pa.array([s if ok else [] for s, ok in zip(spans, known.tolist(), strict=True)], pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))),
                 ],
-                [part.schema.names[0], *part.schema.names[2:], "lang_pred", "score", "spans"],
+                [*part.schema.names, "lang_pred", "score", "spans"],
             )
 
 
+_FOUND = "lang_pred string, score double, spans array<struct<lang: string, words: long>>"
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel, min_share: float, switch_penalty: float = 12.0) -> DataFrame:
+    """The rows of ``docs`` whose main language has at least ``min_share`` of the text, with all their columns as they are.
+
+    Texts that are null or have no letter go, as does every text when the
+    model knows no language.  Repeated rows stay repeated.
+    """
+    columns = ["text", *(c for c in docs.columns if c != "text")]
+    # Numbered names cannot clash with those of the results; the text is the second column.
+    numbered = docs.select(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in numbered.schema.fields), _FOUND])
+    found = numbered.mapInArrow(lambda b: _predict(b, model, switch_penalty), schema)
+    known = found.where((F.col("lang_pred") != "und") & (F.col("score") >= min_share))
+    return known.select(*[F.col(f"c{columns.index(c)}").alias(c) for c in docs.columns])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
     """Language of every row of ``docs`` (doc_id, text): lang_pred, score and the spans of one language each.
 
@@ -165,7 +184,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     spans, and so does every text when the model knows no language.  Repeated
     rows give repeated results; an empty table gives no rows.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda b: _predict(b, model, switch_penalty),
-        "doc_id long, lang_pred string, score double, spans array<struct<lang: string, words: long>>",
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(lambda b: _predict(b, model, switch_penalty), "doc_id long, text string, " + _FOUND).drop("text")

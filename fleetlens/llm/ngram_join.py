@@ -26,7 +26,7 @@ KEYS = 10
 GROUP = 400
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_SETS = "doc_id long, n_shingles long, set_id long, keys array<long>, shingles binary"
+_SETS = "doc_id long, n_shingles long, set_id long, keys array<long>"
 _SEEDS = mix(np.arange(1, KEYS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -53,46 +53,58 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     return out
 
 
+def _identified(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Size of each text's shingle set, an id that equal sets share, all shingles, and where each full set starts."""
+    sets = shingle_sets(column, n)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    full, joined = sizes > 0, np.concatenate(sets)
+    at, ids = (np.cumsum(sizes) - sizes)[full], np.zeros(len(sets), np.uint64)
+    if len(at):
+        ids[full] = mix(np.add.reduceat(mix(joined + np.uint64(1)), at) + sizes[full].astype(np.uint64))
+    return sizes, ids.view(np.int64), joined, at
+
+
 def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in slices(batch.column(1)):
-            sets = shingle_sets(batch.column(1).slice(start, stop - start), n)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            full, joined = sizes > 0, np.concatenate(sets)
-            at = (np.cumsum(sizes) - sizes)[full]
-            ids, keys = np.zeros(len(sets), np.uint64), np.zeros((len(sets), KEYS), np.uint64)
+            sizes, ids, joined, at = _identified(batch.column(1).slice(start, stop - start), n)
+            keys = np.zeros((len(sizes), KEYS), np.uint64)
             if len(at):
-                ids[full] = mix(np.add.reduceat(mix(joined + np.uint64(1)), at) + sizes[full].astype(np.uint64))
                 for k, seed in enumerate(_SEEDS):
-                    keys[full, k] = mix(np.minimum.reduceat(mix(joined ^ seed), at) + np.uint64(k))
+                    keys[sizes > 0, k] = mix(np.minimum.reduceat(mix(joined ^ seed), at) + np.uint64(k))
             yield pa.record_batch(
                 [
-                    batch.column(0).slice(start, stop - start), pa.array(sizes), pa.array(ids.view(np.int64)),
+                    batch.column(0).slice(start, stop - start), pa.array(sizes), pa.array(ids),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, KEYS, dtype=np.int32), keys.ravel().view(np.int64)),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "keys", "shingles"],
+                ["doc_id", "n_shingles", "set_id", "keys"],
             )
 
 
-def _linked(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterable[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links of each group; the rows of a group follow each other, perhaps over several batches."""
 
-    def links(group: dict[int, bytes]) -> pa.RecordBatch:
+    def links(group: dict[int, np.ndarray]) -> pa.RecordBatch:
         ids = list(group)
-        found = connecting_links([np.frombuffer(group[i], np.uint64) for i in ids], percent) if len(ids) > 1 else []
+        found = connecting_links([group[i] for i in ids], percent) if len(ids) > 1 else []
         return pa.record_batch(
             [pa.array([ids[i] for i, _ in found], pa.int64()), pa.array([ids[j] for _, j in found], pa.int64())], ["a", "b"]
         )
 
     current, group = None, {}
     for batch in batches:
-        for name, set_id, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if name != current:
-                if len(group) > 1:
-                    yield links(group)
-                current, group = name, {}
-            group[set_id] = shingles
+        for start, stop in slices(batch.column(2)):
+            part = batch.slice(start, stop - start)
+            sizes, ids, joined, _ = _identified(part.column(2), n)
+            sets = np.split(joined, np.cumsum(sizes)[:-1])
+            for name, set_id, own_id, shingles in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), ids.tolist(), sets, strict=True):
+                if name != current:
+                    if len(group) > 1:
+                        yield links(group)
+                    current, group = name, {}
+                # Another text under the same doc_id has another set.
+                if own_id == set_id:
+                    group[set_id] = shingles.copy()
     if len(group) > 1:
         yield links(group)
 
@@ -114,16 +126,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     classes = materialize(full.groupBy("set_id").agg(F.min(F.coalesce("doc_id", last)).alias("first_doc")), "classes")
 
     keyed = full.select("set_id", F.explode("keys").alias("key")).distinct()
-    shared = keyed.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("classes"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"))
+    # Close copies share most keys: groups of the same classes are compared once.
+    shared = shared.where("classes > 1").groupBy("classes", "members").agg(F.min("key").alias("key")).drop("members")
     members = materialize(keyed.join(shared, "key").withColumn("chunks", F.ceil(F.col("classes") / GROUP).cast("int")), "groups")
+    # Sets are several times as large as their texts, so the texts travel and the sets are built where they meet.
     firsts = classes.join(members.select("set_id").distinct(), "set_id", "left_semi")
-    bodies = full.withColumn("first_doc", F.coalesce("doc_id", last)).join(firsts, ["set_id", "first_doc"], "left_semi")
+    bodies = texts.withColumn("first_doc", F.coalesce("doc_id", last)).join(firsts, "first_doc").select("set_id", "text")
     own = F.pmod(F.xxhash64("set_id", "key"), F.col("chunks")).cast("int")
     tasks = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     task = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    tasks = tasks.select("set_id", task.alias("task")).join(bodies.select("set_id", "shingles"), "set_id")
-    tasks = tasks.select("task", "set_id", "shingles").repartition("task").sortWithinPartitions("task")
-    links = tasks.mapInArrow(lambda b: _linked(b, percent), "a long, b long")
+    tasks = tasks.select("set_id", task.alias("task")).join(bodies, "set_id")
+    tasks = tasks.select("task", "set_id", "text").repartition("task").sortWithinPartitions("task")
+    links = tasks.mapInArrow(lambda b: _linked(b, n, percent), "a long, b long")
 
     components = connected_components(links).withColumnRenamed("node", "set_id")
     named = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
