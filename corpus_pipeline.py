@@ -11,8 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import queries
-from fleetlens.llm.language import identify_languages
+from fleetlens.llm import language, queries
 from fleetlens.llm.line_spread import remove_widespread_lines
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.ngram_join import near_duplicates
@@ -26,9 +25,7 @@ MIN_LANGUAGE_SHARE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language."""
-    found = identify_languages(docs, queries.language_model(spark, sf_dir))
-    unknown = found.where((F.col("lang_pred") == "und") | (F.col("score") < MIN_LANGUAGE_SHARE)).select("doc_id").distinct()
-    return docs.join(unknown, docs["doc_id"].eqNullSafe(unknown["doc_id"]), "left_anti")
+    return language.keep_known_languages(docs, queries.language_model(spark, sf_dir), MIN_LANGUAGE_SHARE)
 
 
 def _without_widespread_lines(docs: DataFrame, max_share: float = 1.0) -> DataFrame:
