@@ -5,7 +5,8 @@ in groups that share one of ``KEYS`` minimum hashes; two sets of similarity
 0.75 miss each other in all of them with a chance of 0.25 ** KEYS (1e-6), more
 similar ones far more rarely.  Inside a group a signature tree finds the
 similar pairs, which are compared exactly.  Groups above ``GROUP`` classes are
-split into chunks and every pair of chunks is a task of its own.
+split into chunks.  Each chunk first meets one of them; whatever that leaves
+outside the group's largest component then meets all others.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -109,6 +110,38 @@ def _linked(batches: Iterable[pa.RecordBatch], n: int, percent: int) -> Iterator
         yield links(group)
 
 
+def _chunk(chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id", "key"), chunks).cast("int")
+
+
+def _with_first_chunk(members: DataFrame) -> DataFrame:
+    """(task, set_id): every chunk of a group with the group's first one, which connects large groups of close copies."""
+    own = members.withColumn("own", _chunk(F.col("chunks")))
+    others = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("own"))
+    return own.select("set_id", "key", F.explode(others).alias("other")).select("set_id", F.xxhash64("key", "other").alias("task"))
+
+
+def _with_unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(task, set_id): in each group, the classes outside its largest component with all others.
+
+    Inside that component nothing is left to find.  The rest and the component
+    are cut into chunks, and each pair of chunks with one of the rest is a task.
+    """
+    named = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = named.withColumn("component", F.coalesce("component", "set_id"))
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside")
+    )
+    chunks = lambda size: F.ceil(F.col(size) / GROUP).cast("int")
+    found = named.join(largest.where("outside > 0"), "key").withColumns({"rest": chunks("outside"), "mains": chunks("inside")})
+    is_rest = F.col("component") != F.col("main")
+    own = F.when(is_rest, _chunk(F.col("rest"))).otherwise(F.col("rest") + _chunk(F.col("mains")))
+    partners = F.when(is_rest, F.col("rest") + F.col("mains")).otherwise(F.col("rest"))
+    pairs = found.select("set_id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+    return pairs.select("set_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -133,14 +166,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     # Sets are several times as large as their texts, so the texts travel and the sets are built where they meet.
     firsts = classes.join(members.select("set_id").distinct(), "set_id", "left_semi")
     bodies = texts.withColumn("first_doc", F.coalesce("doc_id", last)).join(firsts, "first_doc").select("set_id", "text")
-    own = F.pmod(F.xxhash64("set_id", "key"), F.col("chunks")).cast("int")
-    tasks = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    task = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    tasks = tasks.select("set_id", task.alias("task")).join(bodies, "set_id")
-    tasks = tasks.select("task", "set_id", "text").repartition("task").sortWithinPartitions("task")
-    links = tasks.mapInArrow(lambda b: _linked(b, n, percent), "a long, b long")
-
-    components = connected_components(links).withColumnRenamed("node", "set_id")
+    bodies = materialize(bodies, "group-texts", "zstd")
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        rows = tasks.join(bodies, "set_id").select("task", "set_id", "text").repartition("task").sortWithinPartitions("task")
+        return materialize(rows.mapInArrow(lambda b: _linked(b, n, percent), "a long, b long"), "similar")
+
+    links = compared(_with_first_chunk(members))
+    open_groups = _with_unconnected(members.where("chunks > 1"), connected_components(links))
+    components = connected_components(links.unionByName(compared(open_groups))).withColumnRenamed("node", "set_id")
     named = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     result = named.join(lowest, "component").select("set_id", F.nullif("component_id", last).alias("component_id"))
