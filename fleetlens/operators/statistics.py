@@ -3,7 +3,7 @@
 Correlations and fits come from aggregate moments over complete pairs (one
 partial aggregation, any input size).  Histograms compute their bounds in
 one aggregate and count bins in another; the grid of bins is generated,
-not collected.  Exact medians use Spark's ``median`` aggregate;
+not collected.  Exact medians come from ``selection``, in bounded memory;
 ``approx_delivery_hours_quantiles`` offers the bounded-memory sketch
 (``percentile_approx``) for very large groups.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.binning import bin_edge, bin_index, widened_bounds
 from fleetlens.functions.statistics import pair_moments, pearson_r, slope_stderr, two_sided_p
+from fleetlens.operators.selection import exact_median
 
 # The twelve numeric order features, in matrix order.
 FEATURE_COLUMNS = [
@@ -117,8 +118,8 @@ def top_correlations(matrix: DataFrame, targets: Sequence[str] = ("csat", "is_de
 def center(values: DataFrame, col: str, mean_name: str, median_name: str) -> DataFrame:
     """n, mean and exact (interpolated) median of the non-null values of ``col``."""
     v = F.col(col).cast("double")
-    return values.filter(F.col(col).isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(v).alias(mean_name), F.median(v).alias(median_name))
+    median = F.lit(exact_median(values, col)).cast("double").alias(median_name)
+    return values.filter(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias(mean_name)).select("*", median)
 
 
 def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
