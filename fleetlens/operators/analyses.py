@@ -17,7 +17,6 @@ from fleetlens.functions.calendar import WEEKDAY_NAMES, iso_weekday
 from fleetlens.functions.rounding import round_half_even, round_half_up, exact_ratio
 from fleetlens.operators.cleaning import delayed_with_reason, is_delivered, is_true
 from fleetlens.operators.enrichment import AGE_BUCKET_LABELS
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.plans.reports import INTERNAL_REASONS, cause_category
 
 
@@ -266,7 +265,7 @@ def hub_on_time_ranking(orders: DataFrame, depots: DataFrame) -> DataFrame:
         F.count_if(is_true("is_delayed")).alias("delayed_orders"),
         F.count_if(is_delivered()).alias("delivered_orders"),
     )
-    known = per_hub.join(broadcast_if_small(depots.select("hub_name").distinct(), depots), "hub_name", "left_semi").filter(
+    known = per_hub.join(depots.select("hub_name").distinct(), "hub_name", "left_semi").filter(
         F.col("delivered_orders") > 0)
     rate = round_half_even(
         (F.col("total_orders") - F.col("delayed_orders")) / F.col("delivered_orders") * 100, 1)
@@ -355,7 +354,7 @@ def hub_capacity_forecast(orders: DataFrame, depots: DataFrame, horizon: int = 3
         F.regr_slope(y, x).alias("_slope"), F.regr_avgx(y, x).alias("_mean_m"), F.regr_avgy(y, x).alias("_mean_y"),
         F.max("_m").alias("_last"),
     )
-    hubs = broadcast_if_small(depots.select("hub_id", "hub_name", "hub_capacity"), depots)
+    hubs = depots.select("hub_id", "hub_name", "hub_capacity")
     # the line through the means, evaluated relative to the mean month (no cancellation at large month numbers)
     trend = F.col("_mean_y") + F.col("_slope") * (F.col("_m").cast("double") - F.col("_mean_m"))
     observed = monthly.join(fit, "hub_name").select(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.calendar import calendar_columns
 from fleetlens.functions.rounding import round_half_even
 from fleetlens.operators.cleaning import is_cancelled, is_delivered, is_true, order_rows, unique_orders
-from fleetlens.operators.joins import broadcast_if_small
 
 ORDER_COLUMNS = [
     "order_id", "order_date", "actual_delivery_date", "order_status", "hub_name", "driver_id", "driver_name",
@@ -143,23 +142,17 @@ def enrich_vehicles(fleet_units: DataFrame, shipments: DataFrame, as_of: str = "
     )
 
 
-def widen_delivered_orders(orders: DataFrame, drivers: DataFrame, vehicles: DataFrame, hubs: DataFrame,
-                           driver_rows: DataFrame | None = None, vehicle_rows: DataFrame | None = None,
-                           hub_rows: DataFrame | None = None) -> DataFrame:
-    """Delivered orders (calendar columns present) widened with enriched driver, vehicle and hub attributes.
-
-    ``*_rows`` are the base dimension tables whose row counts bound the
-    enriched ones; they decide whether a dimension is broadcast.
-    """
+def widen_delivered_orders(orders: DataFrame, drivers: DataFrame, vehicles: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Delivered orders (calendar columns present) widened with enriched driver, vehicle and hub attributes."""
     delivered = orders.filter(is_delivered())
     drv = drivers.select("driver_id", "experience_yrs", "perf_rating", "delay_rate", "employment_type")
     veh = vehicles.select("vehicle_code", "vehicle_age_yrs", "breakdowns", "vehicle_type")
     hub = hubs.select("hub_name", "hub_capacity", F.col("avg_proc_hrs").alias("hub_avg_proc"))
     out = (
         delivered.drop("vehicle_type")
-        .join(broadcast_if_small(drv, driver_rows), "driver_id", "left")
-        .join(broadcast_if_small(veh, vehicle_rows), "vehicle_code", "left")
-        .join(broadcast_if_small(hub, hub_rows), "hub_name", "left")
+        .join(drv, "driver_id", "left")
+        .join(veh, "vehicle_code", "left")
+        .join(hub, "hub_name", "left")
     )
     return out.select(
         "order_id", "driver_id", "hub_name", "vehicle_code", "is_delayed", "csat", "delivery_hrs",
@@ -187,4 +180,4 @@ def order_features(shipments: DataFrame, couriers: DataFrame, fleet_units: DataF
          if k in ("order_month", "order_dayofweek", "is_weekend")})
     return widen_delivered_orders(
         orders, enrich_drivers(couriers, shipments), enrich_vehicles(fleet_units, shipments, as_of),
-        enrich_hubs(depots, shipments, period_months), couriers, fleet_units, depots)
+        enrich_hubs(depots, shipments, period_months))

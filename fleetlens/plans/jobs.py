@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import analyses, enrichment, factors, feed, history, profiling, statistics
 from fleetlens.operators.cleaning import is_delivered, unique_orders
 from fleetlens.plans import reports
-from fleetlens.sources.tables import ALL_TABLES, SOURCE_TABLES, Tables
+from fleetlens.sources.tables import ALL_TABLES, SOURCE_TABLES, Tables, table_path
 
 AS_OF = "2025-01-01"
 PERIOD_MONTHS = 24
@@ -123,8 +123,8 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- profiling and data quality --------------------------------------------
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return profiling.table_shapes({n: t.get(n) for n in ALL_TABLES})
+    """Rows and columns as stored, also where a file has columns that no analysis reads."""
+    return profiling.table_shapes({n: spark.read.parquet(table_path(data_dir, n)) for n in ALL_TABLES})
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,8 +180,7 @@ def notebook_analyses(spark: SparkSession, data_dir: str, e: Mapping[str, DataFr
     t = Tables(spark, data_dir)
     orders, drivers, hubs, vehicles = e["orders"], e["drivers"], e["hubs"], e["vehicles"]
     delivered = orders.filter(is_delivered())
-    features = enrichment.widen_delivered_orders(orders, drivers, vehicles, hubs, t.couriers, t.fleet_units,
-                                                 t.depots)
+    features = enrichment.widen_delivered_orders(orders, drivers, vehicles, hubs)
     matrix = statistics.correlation_matrix(features)
     fit_pairs = [(t.couriers, "experience_yrs", "perf_rating"), (drivers, "experience_yrs", "delay_rate"),
                  (vehicles, "vehicle_age_yrs", "breakdowns")]

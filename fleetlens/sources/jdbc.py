@@ -43,7 +43,7 @@ ENRICHED_TABLE_NAMES = {"orders": "orders", "drivers": "drivers", "hubs": "hubs"
 def _write(df: DataFrame, url: str, table: str, properties: Mapping[str, str], partitions: int) -> None:
     props = dict(properties)
     props.setdefault("batchsize", "10000")
-    df.coalesce(partitions).write.jdbc(url, table, mode="overwrite", properties=props)
+    df.repartition(partitions).write.jdbc(url, table, mode="overwrite", properties=props)
 
 
 def _count_back(spark: SparkSession, url: str, table: str, properties: Mapping[str, str]) -> int:
