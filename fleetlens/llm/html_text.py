@@ -2,8 +2,10 @@
 
 Words score positive and tags negative; what a tag costs is learned from pages
 whose main text is marked by an ``article`` element.  One linear scan finds the
-run with the highest total, which is the article: menus and footers are short
-words between many tags.  Elements that never hold main text are left out first.
+run with the highest total: menus and footers are short words between many
+tags.  The element that holds this run is the main text, as a whole, so that a
+table or a short last line inside it is not lost.  Elements that never hold
+main text are left out.
 """
 
 from __future__ import annotations
@@ -13,31 +15,40 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, compress
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+#: A comment, a tag (slash, name, attributes) or another declaration.  A quote opens only after an equals sign.
+#: No part ever gives back what it has read, so each character is read once, also where the end is missing.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>"'][^\s>]*+)?+)*+)>?+
+    |<[!?/][^>]*+>?+""",
+    re.DOTALL | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Elements whose content is no markup, with the end tag of each.
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?+", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "xmp")}
+_NAMES = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>"']++))""", re.IGNORECASE)
 
 #: Elements without main text.
-_ASIDE = set("aside button dialog footer form head iframe menu nav object select".split())
-#: Whole names in the class, id or role of elements without main text; a number at their end does not matter.
-_ASIDE_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies"
-    " consent disqus footer menu nav navbar navigation newsletter notice popup promo related replies respond share sharing"
-    " sidebar social sponsored subscribe"
-    " ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comment-respond comments-area comments-section"
-    " cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread footer-menu footer-nav left-sidebar main-menu main-nav"
-    " main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-comments post-navigation primary-menu"
-    " related-articles related-posts right-sidebar share-buttons sharing-buttons side-bar sidebar-left sidebar-right site-footer"
-    " site-nav site-navigation social-links social-media social-share top-nav widget-area".split()
+_ASIDE = set("aside button dialog footer form head iframe menu nav noscript object select svg template".split())
+#: Words that name an element without main text when a name in its class, id or role ends with one.
+_ASIDE_WORDS = set(
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent"
+    " contentinfo cookie cookies disclaimer disqus footer menu nav navbar navigation newsletter notice notification popup promo"
+    " related replies respond share sharing sidebar signup social sponsor sponsored subscribe warning".split()
 )
+#: Words that may follow these: "comment-list" or "ad-slot", but not "comments-open".
+_CONTAINER_WORDS = set(
+    "area articles bar block box buttons container form inner item items links list outer panel posts section slot thread unit"
+    " widget wrap wrapper".split()
+)
+#: First words of names that tell about a page's state: "no-sidebar" is not a sidebar.
+_STATE_WORDS = set("has hide is no show with without".split())
 #: Elements that don't end a block of text.
 _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup"
@@ -60,9 +71,13 @@ _OPTIONAL_ENDS = {
 #: Elements that text consists of. Where nothing was learned about a tag, these are cheap and all others dear.
 _TEXT_ELEMENTS = _INLINE | set("blockquote br dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split())
 _TEXT_COST, _OTHER_COST = 0.5, 4.0
+#: Elements that hold a part of a text rather than a whole one.  A table cell can hold a whole one.
+_TEXT_PARTS = _TEXT_ELEMENTS - {"td", "th", "tr"}
+#: Elements nested deeper belong to the one around them; pages with very many unclosed tags would take too long otherwise.
+_MAX_DEPTH = 256
 
 
-def _ends_implied(name: str, opened: list[list], count: Counter[str]) -> int:
+def _ends_implied(name: str, opened: list[tuple[str, int, bool]], count: Counter[str]) -> int:
     """How many of the ``opened`` elements stay open when an element called ``name`` starts; some end tags are optional."""
     for ended, within in _OPTIONAL_ENDS.get(name, [_PARAGRAPH_END] if name not in _INLINE and name not in _VOID else []):
         if any(count[e] for e in ended):
@@ -74,48 +89,65 @@ def _ends_implied(name: str, opened: list[list], count: Counter[str]) -> int:
     return len(opened)
 
 
+def _names_aside(name: str) -> bool:
+    """Whether a name such as "wp-ads", "site_footer2" or "comment-list" is that of an element without main text."""
+    words = [w for w in re.split(r"[-_\d]+", name.lower()) if w]
+    if not words or words[0] in _STATE_WORDS:
+        return False
+    while len(words) > 1 and words[-1] in _CONTAINER_WORDS:
+        words.pop()
+    return words[-1] in _ASIDE_WORDS
+
+
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element looks like one without main text, by its tag or a whole name in its class, id or role."""
-    if name in ("html", "body", "article", "main"):
+    """Whether an element looks like one without main text, by its tag or a name in its class, id or role."""
+    if name in ("html", "body", "main"):
         return False
     if name in _ASIDE or (name == "header" and not in_article):
         return True
-    names = " ".join("".join(n) for n in _NAMES.findall(attributes)).lower().replace("_", "-") if attributes else ""
-    return any(n.rstrip("-0123456789") in _ASIDE_NAMES for n in names.split())
+    return any(_names_aside(n) for found in _NAMES.findall(attributes) for n in "".join(found).split()) if attributes else False
+
 
+class _Element(NamedTuple):
+    name: str
+    #: The element reaches from this piece to the one before ``end``.
+    first: int
+    end: int
+    aside: bool
 
-def _pieces(page: str) -> list[tuple[str, str]]:
-    """(tag name, "") for each tag and ("", text) for each stretch of text outside asides; end tags begin with a slash.
 
-    An element that holds the article is no aside, whatever its name, nor is
-    one with most of the words where no article outside it is marked.
+def _parse(page: str) -> tuple[list[tuple[str, str]], list[_Element]]:
+    """The pieces of ``page`` and its elements.
+
+    A piece is (tag name, "") for a tag, with a slash before the name of an
+    end tag, or ("", text) for a stretch of text.  What a missing end leaves
+    open reaches to the end of the page.
     """
     pieces: list[tuple[str, str]] = []
-    # Open elements: name, first piece, words before it, whether it looks like an aside.
-    opened: list[list] = []
+    elements: list[_Element] = []
+    opened: list[tuple[str, int, bool]] = []
     count: Counter[str] = Counter()
-    # Finished ones: words inside, first piece, piece after the last.
-    asides, articles = [], []
-    at = words = 0
+    # Start tags below the greatest depth open no element, and their end tags close none.
+    too_deep: Counter[str] = Counter()
 
     def close(down_to: int, end: int) -> None:
         while len(opened) > down_to:
-            name, first, before, aside = opened.pop()
+            name, first, aside = opened.pop()
             count[name] -= 1
-            if aside:
-                asides.append((words - before, first, end))
-            elif name == "article":
-                articles.append((words - before, first, end))
+            elements.append(_Element(name, first, end, aside))
 
-    for m in _TOKEN.finditer(page):
+    at = 0
+    while m := _MARKUP.search(page, at):
         if m.start() > at:
             pieces.append(("", page[at : m.start()]))
-            words += len(pieces[-1][1].split())
         at = m.end()
-        name = (m[3] or "").lower()
+        name, attributes = (m[2] or "").lower(), m[3] or ""
         if not name:
             continue
-        if m[2]:
+        if m[1]:
+            if too_deep[name]:
+                too_deep[name] -= 1
+                continue
             k = len(opened) - 1 if count[name] else -1
             while k >= 0 and opened[k][0] != name:
                 # The end of an inline element ends no block around it.
@@ -126,49 +158,99 @@ def _pieces(page: str) -> list[tuple[str, str]]:
             if k >= 0:
                 close(k, len(pieces))
             continue
+        is_closed = attributes.endswith("/") and attributes[-2:-1] in ("", " ", "\t", "\n", '"', "'")
+        if name in _RAW:
+            if not is_closed:
+                end = _RAW[name].search(page, at)
+                at = end.end() if end else len(page)
+            continue
         close(_ends_implied(name, opened, count), len(pieces))
-        if name not in _VOID and not m[4].endswith("/"):
-            opened.append([name, len(pieces), words, _is_aside(name, m[4], count["article"] > 0)])
-            count[name] += 1
+        if name not in _VOID and not is_closed:
+            if len(opened) < _MAX_DEPTH:
+                opened.append((name, len(pieces), _is_aside(name, attributes, count["article"] > 0)))
+                count[name] += 1
+            else:
+                too_deep[name] += 1
         pieces.append((name, ""))
     if at < len(page):
         pieces.append(("", page[at:]))
-        words += len(pieces[-1][1].split())
     close(0, len(pieces))
+    return pieces, elements
 
-    _, main_first, main_end = max(articles, key=lambda a: a[0], default=(0, 0, len(pieces)))
-    kept, done = [], 0
-    for inside, first, end in sorted(asides, key=lambda a: a[1]):
-        holds_article = bool(articles) and first <= main_first and main_end <= end
-        holds_most = 2 * inside > words and main_first <= first and end <= main_end
-        if first >= done and not holds_article and not holds_most:
-            kept += pieces[done:first]
-            done = end
-    return kept + pieces[done:]
 
+def _is_main(pieces: list[tuple[str, str]], elements: list[_Element], words: list[int]) -> list[bool]:
+    """Whether each piece lies outside all asides; ``words`` counts the words before each piece.
 
-def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The text of the best run of ``page``: its blocks, one per line."""
-    pieces = list(_pieces(page or ""))
-    best, run, run_start, span = 0.0, 0.0, 0, (0, 0)
-    for i, (tag, text) in enumerate(pieces):
+    An element that holds the longest article is no aside, whatever its name,
+    nor is one with most of the words where no article outside it is marked.
+    """
+    inside = lambda e: words[e.end] - words[e.first]
+    article = max((e for e in elements if e.name == "article"), key=inside, default=None)
+    first, end = (article.first, article.end) if article else (0, len(pieces))
+    main, done = [True] * len(pieces), 0
+    for e in sorted((e for e in elements if e.aside), key=lambda e: (e.first, -e.end)):
+        holds_article = article is not None and e.first <= first and end <= e.end
+        holds_most = 2 * inside(e) > words[-1] and first <= e.first and e.end <= end
+        if e.first >= done and not holds_article and not holds_most:
+            main[e.first : e.end] = [False] * (e.end - e.first)
+            done = e.end
+    return main
+
+
+def _best_run(pieces: list[tuple[str, str]], main: list[bool], words: list[int], costs: dict[str, float]) -> tuple[int, int]:
+    """First piece and piece after the last of the run outside asides that scores highest."""
+    best, run, start, span = 0.0, 0.0, 0, (0, 0)
+    for i, (tag, _) in enumerate(pieces):
+        if not main[i]:
+            continue
         if tag:
             name = tag.lstrip("/")
             run -= costs.get(name, _TEXT_COST if name in _TEXT_ELEMENTS else _OTHER_COST)
         else:
-            run += len(text.split())
+            run += words[i + 1] - words[i]
         if run > best:
-            best, span = run, (run_start, i + 1)
+            best, span = run, (start, i + 1)
         elif run <= 0:
-            run, run_start = 0.0, i + 1
+            run, start = 0.0, i + 1
+    return span
+
+
+def _region(span: tuple[int, int], elements: list[_Element], words: list[int], n_pieces: int) -> tuple[int, int]:
+    """The element that the best run stands for: an article with half of its words, or else the smallest with nearly all.
+
+    Paragraphs, lists and the like are parts of a text, so the element around them is taken.
+    """
+    start, stop = span
+    shared = lambda e: words[min(stop, e.end)] - words[max(start, e.first)] if e.first < stop and start < e.end else 0
+    total = words[stop] - words[start]
+    articles = [e for e in elements if e.name == "article" and 2 * shared(e) >= total]
+    if articles:
+        found = max(articles, key=lambda e: e.end - e.first)
+    else:
+        holding = (e for e in elements if e.name not in _TEXT_PARTS and 10 * shared(e) >= 9 * total)
+        found = min(holding, key=lambda e: e.end - e.first, default=_Element("", 0, n_pieces, False))
+    return found.first, found.end
+
+
+def main_text(page: str | None, costs: dict[str, float]) -> str:
+    """The main text of ``page``: its blocks, one per line."""
+    pieces, elements = _parse(page or "")
+    words = list(accumulate((len(text.split()) for _, text in pieces), initial=0))
+    main = _is_main(pieces, elements, words)
+    span = _best_run(pieces, main, words, costs)
+    if span[0] == span[1]:
+        return ""
+    first, end = _region(span, elements, words, len(pieces))
     blocks, block = [], []
-    for tag, text in [*pieces[slice(*span)], ("p", "")]:
+    for i in range(first, end + 1):
+        tag, text = pieces[i] if i < end else ("p", "")
         if not tag:
-            block.append(text)
+            if main[i]:
+                block.append(html.unescape(text))
         elif tag == "br":
             block.append(" ")
         elif tag.lstrip("/") not in _INLINE:
-            blocks.append(" ".join(html.unescape("".join(block)).split()))
+            blocks.append(" ".join("".join(block).split()))
             block = []
     return "\n".join(b for b in blocks if b)
 
@@ -178,7 +260,9 @@ def _tag_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for page in batch.column(0).to_pylist():
             inside = False
-            for tag, _ in _pieces(page):
+            pieces, elements = _parse(page)
+            words = list(accumulate((len(text.split()) for _, text in pieces), initial=0))
+            for tag, _ in compress(pieces, _is_main(pieces, elements, words)):
                 if tag.lstrip("/") == "article":
                     inside = tag == "article"
                 elif tag:
@@ -188,11 +272,14 @@ def _tag_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_tag_costs(pages: DataFrame, max_pages: int = 5000) -> dict[str, float]:
-    """What each tag costs, from up to ``max_pages`` pages (html) that mark their main text with one ``article`` element.
+    """What each tag costs, from those of ``max_pages`` pages (page_id, html) that mark their main text with an ``article`` element.
 
     Tags seen inside main text are cheap, those seen around it dear.  Tags that are too rare keep a fixed cost of their kind.
     """
-    marked = pages.select("html").where("html ilike '%<article%' and length(html) < 1000000").limit(max_pages)
+    # The same pages in every run, spread over the whole table.
+    sample = pages.select("page_id").where("page_id is not null").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    marked = pages.join(F.broadcast(sample), "page_id", "left_semi").select("html")
+    marked = marked.where("html ilike '%<article%' and length(html) < 1000000")
     counted = marked.mapInArrow(_tag_counts, "tag string, inside boolean, n long").groupBy("tag").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
     )
@@ -204,8 +291,8 @@ def learn_tag_costs(pages: DataFrame, max_pages: int = 5000) -> dict[str, float]
 def extract_main_text(pages: DataFrame, costs: dict[str, float]) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html): page_id, url, text and n_chars.
 
-    Null, empty and text-free pages give an empty text.  Elements left open
-    reach to the end of the page.  Repeated rows give repeated results; an
+    Null, empty and text-free pages give an empty text.  Elements, comments
+    and tags left open reach to the end of the page.  Repeated rows give repeated results; an
     empty table gives no rows.
     """
 
