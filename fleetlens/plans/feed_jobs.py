@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import enrichment, feed, history
+from fleetlens.operators import enrichment, feed, history, references
 from fleetlens.plans import jobs, pipelines, reports
 from fleetlens.sources.raw_tables import read_typed_files
 from fleetlens.sources.releases import Release
@@ -70,6 +70,18 @@ def order_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return states
 
 
+def repair_order_references(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the order table by one whose hub, driver and vehicle references match again, and log every repair."""
+    t = Tables(spark, data_dir)
+    release = _release(spark, out_dir, "repaired-orders")
+    # Written once with the old values; the order table and the log are both read from there.
+    repaired = release.write("order_references", references.repair_references(t.shipments, t.depots, t.couriers, t.fleet_units))
+    release.write("repairs", references.repair_log(repaired))
+    orders = release.write("orders", references.repaired_orders(repaired))
+    release.publish()
+    return orders
+
+
 def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """Monthly figures of two trend reports side by side; a month missing on one side has NULLs there."""
     figures = {"total_orders": "orders", "on_time_rate_pct": "on_time_pct", "avg_csat": "avg_csat"}

@@ -380,3 +380,12 @@ def feed_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return history.late_line_audit(t.order_feed, feed.ingest_order_feed(t.order_feed), t.feed_arrivals)
+
+
+def monthly_kpi_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return history.monthly_kpi_vintages(t.shipments, t.order_feed, feed.ingest_order_feed(t.order_feed), t.feed_arrivals)
+
+
+def hub_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.hub_backlog(_t(spark, data_dir).shipments)

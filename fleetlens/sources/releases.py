@@ -20,9 +20,13 @@ class Release:
         self._spark, self._root, self._version = spark, root.rstrip("/"), new_version_name()
         self.tables: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        """The folder in this release for the table, or anything else, called ``name``."""
+        return f"{self._root}/{self._version}/{name}"
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table and return it as read from its files, for later tables to build on."""
-        path = f"{self._root}/{self._version}/{name}"
+        path = self.path(name)
         df.write.mode("errorifexists").parquet(path)
         self.tables[name] = self._spark.read.schema(df.schema).parquet(path)
         return self.tables[name]
