@@ -120,8 +120,9 @@ def pack_documents(
 
     earlier = Window.partitionBy("size_class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("size_class", "part", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("rank_before"))
-    # One row per length and partition; the pieces with their ids stay where they are.
-    ranked = pieces.join(F.broadcast(offsets), ["size_class", "part"]).withColumn("rank", F.col("rank_before") + F.col("part_rank"))
+    # One row per length and partition.  Written first, so that Spark knows its size: up to its broadcast
+    # limit the pieces with their ids stay where they are, beyond it both sides are exchanged.
+    ranked = pieces.join(materialize(offsets, "ranks"), ["size_class", "part"]).withColumn("rank", F.col("rank_before") + F.col("part_rank"))
     ranked, places = ranked.alias("p"), places.alias("q")
     at_place = (F.col("p.size_class") == F.col("q.size_class")) & F.col("rank").between(
         F.col("from_rank"), F.col("to_rank") - 1

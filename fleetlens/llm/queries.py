@@ -59,7 +59,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all documents into 40 shards of nearly equal bytes, equal texts side by side."""
+    """Write all documents to 40 shards of nearly equal bytes, equal texts side by side, and tell what lies in each."""
     placed = shard_documents(read_corpus_table(spark, data_dir, "documents"), shards=40)
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
 

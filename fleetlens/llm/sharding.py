@@ -4,21 +4,23 @@ Documents are ordered by a 63-bit key: the checksum of the text, then a hash
 of ``doc_id``, so equal texts are neighbours and a large group of them can
 still be cut.  The splitters between shards are found by counting the exact
 bytes in key ranges and counting again inside those ranges that hold a
-splitter, until every splitter is close enough to its target.
+splitter, until every splitter is close enough to its target.  Only then are
+the texts exchanged, once, and written to their shards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import materialize
+from fleetlens.sources.scratch import work_folder
 
 _KEY_BITS = 63
 #: Each count splits a range into ``2 ** _PROBE_BITS`` narrower ones.
 _PROBE_BITS = 9
-#: Slots of a shard are numbered in this many parts side by side.
-_PARTS = 64
+#: A shard is sorted and written in this many key ranges side by side.
+_PARTS = 4
 
 
 def find_splitters(sized: DataFrame, shards: int, tolerance: float) -> list[int]:
@@ -55,39 +57,54 @@ def find_splitters(sized: DataFrame, shards: int, tolerance: float) -> list[int]
     return [min(found[i], (1 << _KEY_BITS) - 1) for i in range(len(targets))]
 
 
-def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.005, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Give every row of ``docs`` (doc_id, text) a shard and a slot in it.
+def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.005) -> None:
+    """Write every row of ``docs`` (doc_id, text and any others) to one of ``shards`` folders under ``path``.
 
-    Returns doc_id, the columns in ``keep``, size (UTF-8 bytes plus 16),
-    text_crc32, shard and slot (gapless from 0).  Shards differ from the mean
-    by at most ``2 * tolerance`` of it, or by one document where that is more.
-
-    A null text has no bytes.  Rows without ``doc_id`` and repeated rows are
-    placed like any other.  An empty table gives no rows.
+    Each row keeps its columns in the struct ``doc``.  ``shard``, ``part`` and
+    ``place`` tell where it lies: parts follow each other within a shard, and
+    places count from 1 within a part.  Equal texts lie side by side.
     """
     text = F.coalesce("text", F.lit(""))
-    spread = F.coalesce(F.xxhash64("doc_id"), F.lit(0)).bitwiseXOR(
-        F.when(F.col("doc_id").isNull(), F.xxhash64(F.monotonically_increasing_id())).otherwise(0)
-    )
-    sized = materialize(
-        docs.select(
-            F.col("doc_id").cast("long"), *keep,
-            (F.octet_length(text) + F.lit(16)).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            spread.bitwiseAND(F.lit((1 << 31) - 1)).alias("spread"),
-        ).withColumn("key", F.shiftleft("text_crc32", 31).bitwiseOR(F.col("spread"))),
-        "sharding",
-    )
-    splitters = find_splitters(sized.select("key", "size"), shards, tolerance)
-    shard = sum(((F.col("key") >= F.lit(s)).cast("int") for s in splitters), F.lit(0))
-    placed = sized.select(
-        "doc_id", *keep, "size", "text_crc32", "key", shard.alias("shard"), F.pmod(F.hash("key"), F.lit(_PARTS)).alias("part")
-    )
+    # Rows without an id are spread by chance, so that many of them with one text can still be cut.
+    spread = F.coalesce(F.xxhash64("doc_id"), (F.rand(7) * (1 << 31)).cast("long")).bitwiseAND(F.lit((1 << 31) - 1))
+    key = F.shiftleft(F.crc32(text.cast("binary")), 31).bitwiseOR(spread)
+    sizes = materialize(docs.select(key.alias("key"), (F.octet_length(text) + F.lit(16)).cast("long").alias("size")), "sharding")
+    splitters = find_splitters(sizes, shards * _PARTS, tolerance)
+    keyed = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    range_ = sum(((F.col("key") >= F.lit(s)).cast("int") for s in splitters), F.lit(0))
+    placed = keyed.select("doc", "key", F.floor(range_ / _PARTS).cast("int").alias("shard"), (range_ % _PARTS).alias("part"))
+    in_order = Window.partitionBy("shard", "part").orderBy("key", "doc.doc_id")
+    placed.withColumn("place", F.row_number().over(in_order)).drop("key").write.partitionBy("shard").parquet(path, compression="zstd")
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``write_shards`` wrote under ``path``: doc, shard and slot (gapless from 0 in each shard)."""
+    rows = spark.read.parquet(path)
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows"))
+    parts = rows.groupBy("shard", "part").agg(F.count("*").alias("rows"))
     parts = parts.select("shard", "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"))
-    numbered = placed.withColumn("n", F.row_number().over(Window.partitionBy("shard", "part").orderBy("key", "doc_id")))
-    # At most shards * _PARTS rows, whatever the size of the corpus.
-    return numbered.join(F.broadcast(parts), ["shard", "part"]).select(
-        "doc_id", *keep, "size", "text_crc32", "shard", (F.col("rows_before") + F.col("n") - 1).alias("slot")
+    # One row per part, and the number of parts follows from that of the shards alone.
+    return rows.join(F.broadcast(parts), ["shard", "part"]).select("doc", "shard", (F.col("rows_before") + F.col("place") - 1).alias("slot"))
+
+
+def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.005) -> DataFrame:
+    """Write all rows of ``docs`` (doc_id, text) to shards and tell what lies where.
+
+    Returns doc_id, size (UTF-8 bytes plus 16) and text_crc32, both of the text
+    as it stands in its shard, shard and slot (gapless from 0).  Shards differ
+    from the mean by at most ``2 * tolerance`` of it, or by one document where
+    that is more.
+
+    A null text has no bytes.  Rows without ``doc_id`` and repeated rows are
+    placed like any other.  An empty table gives no rows.
+    """
+    path = work_folder(docs.sparkSession, "shards")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if docs.isEmpty():
+        return docs.selectExpr("doc_id", "0L as size", "0L as text_crc32", "0 as shard", "0L as slot")
+    write_shards(docs, path, shards, tolerance)
+    text = F.coalesce("doc.text", F.lit(""))
+    return read_shards(docs.sparkSession, path).select(
+        "doc.doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "slot",
     )
