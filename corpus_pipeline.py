@@ -56,10 +56,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Use each document as often as the target weights ask for, and surely toxic ones never."""
-    others = tuple(c for c in docs.columns if c != "doc_id")
+    # Kept as one column, so that no name among them clashes with those of the mixing.
+    whole = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     labels = queries.labelled_domains(spark, sf_dir)
-    mixed = mix_sources(docs, labels, queries.TARGET_WEIGHTS, keep=others, unrepeated=("toxic",), unused=("toxic",))
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    mixed = mix_sources(whole, labels, queries.TARGET_WEIGHTS, keep=("document",), unrepeated=("toxic",), unused=("toxic",))
+    used = mixed.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return used.select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
