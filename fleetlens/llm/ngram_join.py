@@ -4,9 +4,11 @@ Documents with equal n-gram sets are one class from the start.  Classes meet
 in groups that share one of ``KEYS`` minimum hashes; two sets of similarity
 0.75 miss each other in all of them with a chance of 0.25 ** KEYS (1e-6), more
 similar ones far more rarely.  Inside a group a signature tree finds the
-similar pairs, which are compared exactly.  Groups above ``GROUP`` classes are
-split into chunks.  Each chunk first meets one of them; whatever that leaves
-outside the group's largest component then meets all others.
+similar pairs, which are compared exactly.  Groups above ``GROUP`` classes or
+``GROUP_SHINGLES`` n-grams are split into chunks, so the memory of a comparison
+is bounded and short texts are not sent more often than it asks for.  Each
+chunk first meets one of them; whatever that leaves outside the group's largest
+component then meets all others.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from fleetlens.llm.storage import materialize
 from fleetlens.llm.texts import mix, slices, span_hashes, utf8_bytes, word_spans
 
 KEYS = 10
-GROUP = 400
+GROUP = 2000
+GROUP_SHINGLES = 1 << 20
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SETS = "doc_id long, n_shingles long, set_id long, keys array<long>"
@@ -110,6 +113,22 @@ def _linked(batches: Iterable[pa.RecordBatch], n: int, percent: int) -> Iterator
         yield links(group)
 
 
+def _groups(keyed: DataFrame) -> DataFrame:
+    """(set_id, key, room, chunks) of all keys that several classes share; ``room`` classes of the group fit into a chunk.
+
+    ``keyed`` has set_id, n_shingles and key.
+    """
+    shared = keyed.groupBy("key").agg(
+        F.count("*").alias("classes"), F.sum("n_shingles").alias("shingles"),
+        F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
+    )
+    # Close copies share most keys: groups of the same classes are compared once.
+    shared = shared.where("classes > 1").groupBy("classes", "shingles", "members").agg(F.min("key").alias("key"))
+    room = F.greatest(F.lit(1.0), F.least(F.lit(float(GROUP)), GROUP_SHINGLES * F.col("classes") / F.col("shingles")))
+    rooms = shared.select("key", room.alias("room"), F.ceil(F.col("classes") / room).cast("int").alias("chunks"))
+    return keyed.select("set_id", "key").join(rooms, "key")
+
+
 def _chunk(chunks: Column) -> Column:
     return F.pmod(F.xxhash64("set_id", "key"), chunks).cast("int")
 
@@ -133,7 +152,7 @@ def _with_unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
     largest = sizes.groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside")
     )
-    chunks = lambda size: F.ceil(F.col(size) / GROUP).cast("int")
+    chunks = lambda size: F.ceil(F.col(size) / F.col("room")).cast("int")
     found = named.join(largest.where("outside > 0"), "key").withColumns({"rest": chunks("outside"), "mains": chunks("inside")})
     is_rest = F.col("component") != F.col("main")
     own = F.when(is_rest, _chunk(F.col("rest"))).otherwise(F.col("rest") + _chunk(F.col("mains")))
@@ -158,11 +177,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     last = F.lit((1 << 63) - 1)
     classes = materialize(full.groupBy("set_id").agg(F.min(F.coalesce("doc_id", last)).alias("first_doc")), "classes")
 
-    keyed = full.select("set_id", F.explode("keys").alias("key")).distinct()
-    shared = keyed.groupBy("key").agg(F.count("*").alias("classes"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"))
-    # Close copies share most keys: groups of the same classes are compared once.
-    shared = shared.where("classes > 1").groupBy("classes", "members").agg(F.min("key").alias("key")).drop("members")
-    members = materialize(keyed.join(shared, "key").withColumn("chunks", F.ceil(F.col("classes") / GROUP).cast("int")), "groups")
+    keyed = full.select("set_id", "n_shingles", F.explode("keys").alias("key")).distinct()
+    members = materialize(_groups(keyed), "groups")
     # Sets are several times as large as their texts, so the texts travel and the sets are built where they meet.
     firsts = classes.join(members.select("set_id").distinct(), "set_id", "left_semi")
     bodies = texts.withColumn("first_doc", F.coalesce("doc_id", last)).join(firsts, "first_doc").select("set_id", "text")

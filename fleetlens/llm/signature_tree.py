@@ -17,10 +17,12 @@ def _levels(sets: list[np.ndarray]) -> list[dict[str, np.ndarray]]:
     """The tree from its leaves (one per set, in the order given) to its root."""
     sizes = np.array([len(s) for s in sets], np.int64)
     width = 1 << int(min(1 << 15, max(256, 2 * sizes.max())) - 1).bit_length()
-    bits = np.zeros((len(sets), width), bool)
+    bits = np.zeros((len(sets), width // 8), np.uint8)
     for row, s in zip(bits, sets, strict=True):
-        row[(s & np.uint64(width - 1)).astype(np.int64)] = True
-    level = {"bits": np.packbits(bits, axis=1).view(np.uint64), "low": sizes, "high": sizes}
+        marks = np.zeros(width, bool)
+        marks[(s & np.uint64(width - 1)).astype(np.int64)] = True
+        row[:] = np.packbits(marks)
+    level = {"bits": bits.view(np.uint64), "low": sizes, "high": sizes}
     level["extra"] = sizes - np.bitwise_count(level["bits"]).sum(axis=1, dtype=np.int64)
     levels = [level]
     while len(levels[-1]["low"]) > 1:
@@ -77,18 +79,23 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
             parent[b] = a
             links.append((i, j))
 
-    levels = _levels(sets)
-    a = b = np.zeros(1, np.int64)
-    for level in reversed(levels[:-1]):
-        n = len(level["low"])
+    def below(level: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps = np.arange(_FAN_OUT)
         x = np.repeat(a[:, None] * _FAN_OUT + steps, _FAN_OUT, axis=1).ravel()
         y = np.tile(b[:, None] * _FAN_OUT + steps, (1, _FAN_OUT)).ravel()
-        inside = (x < n) & (y < n) & (x <= y)
-        a, b = x[inside], y[inside]
-        keep = _possible(level, a, b, percent)
-        a, b = a[keep], b[keep]
-    for i, j in zip(a.tolist(), b.tolist(), strict=True):
-        if i != j:
-            compare(i, j)
+        inside = (x < len(level["low"])) & (y < len(level["low"])) & (x <= y)
+        x, y = x[inside], y[inside]
+        keep = _possible(level, x, y, percent)
+        return x[keep], y[keep]
+
+    leaves, *inner = _levels(sets)
+    a = b = np.zeros(1, np.int64)
+    for level in reversed(inner[:-1]):
+        a, b = below(level, a, b)
+    # There are up to 16 times as many pairs of leaves, so they are made in slices.
+    for at in range(0, len(a), 1 << 16):
+        x, y = below(leaves, a[at : at + (1 << 16)], b[at : at + (1 << 16)])
+        for i, j in zip(x.tolist(), y.tolist(), strict=True):
+            if i != j:
+                compare(i, j)
     return links

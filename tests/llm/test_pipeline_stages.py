@@ -61,3 +61,9 @@ def test_language_filter_keeps_columns_as_they_are(spark):
     kept = keep_known_languages(docs, learn_languages(docs), 0.4)
     assert kept.schema == docs.schema or kept.dtypes == docs.dtypes
     assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("score < 3").collect()))
+
+
+def test_short_texts_of_a_large_group_are_compared_together(spark):
+    keyed = spark.range(1600).selectExpr("id AS set_id", "IF(id < 1500, 100L, 100000L) AS n_shingles", "IF(id < 1500, 1L, 2L) AS key")
+    chunks = {r.key: r.chunks for r in ngram_join._groups(keyed).select("key", "chunks").distinct().collect()}
+    assert chunks == {1: 1, 2: 10}
