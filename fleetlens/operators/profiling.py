@@ -42,13 +42,21 @@ def preview_rows(orders: DataFrame, key: str = "order_id", n: int = 5) -> DataFr
     return found.distinct().orderBy(key).limit(n)
 
 
-def _whole_row(df: DataFrame) -> Column:
-    return F.struct(*[F.col(c) for c in df.columns])
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes that together stand for a whole row; NULL equals NULL and nothing else.
+
+    Rows are compared by 16 bytes instead of all their text, so neither memory
+    nor shuffles depend on how wide they are.  Among a billion rows, two
+    different ones share a digest with a chance of about 1e-21.
+    """
+    # Hashing skips NULLs, so each value is preceded by whether there is one.
+    values = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
 
 
 def distinct_rows_count(df: DataFrame) -> Column:
-    """Distinct whole rows; NULLs compare equal because the row is one struct value."""
-    return F.count_distinct(_whole_row(df))
+    """Distinct whole rows; NULLs compare equal."""
+    return F.count_distinct(*row_digest(df.columns))
 
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlens.operators.profiling import duplicate_keys, order_audit, preview_rows, profile_columns
+from fleetlens.operators.profiling import duplicate_keys, duplicate_rows, order_audit, preview_rows, profile_columns
 from fleetlens.operators.statistics import correlation_matrix, top_correlations
 from fleetlens.sources.tables import SHIPMENTS_SCHEMA
 
@@ -26,3 +26,12 @@ def test_repeated_keys_and_first_rows(spark):
     repeated = {(r.key_value, r.occurrences, r.distinct_rows) for r in duplicate_keys(rows, "t", "k").collect()}
     assert repeated == {("1", 3, 2), ("2", 2, 1)}
     assert [r.k for r in preview_rows(rows, "k", 4).collect()] == [None, 1, 1, 2]
+
+
+def test_repeated_rows_are_counted_by_narrow_keys(spark):
+    rows = spark.createDataFrame([("a", None), ("a", None), (None, "a"), (None, None), (None, None), ("a", "a ")], "k string, v string")
+    found = duplicate_rows({"t": rows})
+    assert [tuple(r) for r in found.collect()] == [("t", 6, 2)]
+    # Only digests are exchanged, not the rows.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "named_struct" not in plan and "struct(" not in plan
