@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -93,9 +93,19 @@ CSV_OPTIONS = {
 }
 
 
+def _iso_text(name: str) -> Column:
+    """A timestamp as ISO text, with a fraction only where there is one."""
+    text = F.replace(F.col(name).cast("string"), F.lit(" "), F.lit("T"))
+    point = F.instr(text, ".")
+    return F.when(point > 0, F.rpad(text, point + 6, F.lit("0"))).otherwise(text).alias(name)
+
+
 def export_csv(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each table as a new committed version of ``out_dir/<name>``; return the folders."""
-    return {name: publish(df, f"{out_dir.rstrip('/')}/{name}", "csv", CSV_OPTIONS) for name, df in tables.items()}
+    def written(df: DataFrame) -> DataFrame:
+        return df.select(*[_iso_text(c) if t == "timestamp_ntz" else F.col(c) for c, t in df.dtypes])
+
+    return {name: publish(written(df), f"{out_dir.rstrip('/')}/{name}", "csv", CSV_OPTIONS) for name, df in tables.items()}
 
 
 def read_enriched(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:

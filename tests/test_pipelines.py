@@ -8,9 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators.cleaning import repeated_ids, unique_orders, without_copies
 from fleetlens.plans import jobs, pipelines
 from fleetlens.sources import versioned
-from fleetlens.sources.files import read_enriched, read_raw_order_files
+from fleetlens.sources.files import export_csv, read_enriched, read_raw_order_files
 from fleetlens.sources.tables import flat_schema
 
 
@@ -42,6 +43,32 @@ def test_export_round_trip_and_replacement(spark, sf_tiny):
     assert all(r.matches for r in checked)
 
 
+def test_same_rows_are_told_from_moved_values_and_other_counts_without_a_shuffle_of_rows(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a string, b string, c double")
+    rows = [("x", None, 1.0), ("x", None, 1.0), (None, "y", None), ("", "z", 0.0)]
+    assert pipelines.same_multiset(table(rows), table(rows[::-1]))
+    for other in (rows[1:], [*rows[1:], rows[2]], [(None, "x", 1.0), *rows[1:]], [*rows[:3], (None, "z", 0.0)]):
+        assert not pipelines.same_multiset(table(rows), table(other))
+
+
+def test_only_repeated_orders_are_compared(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "n"), (None, "n"), (None, "m")]
+    orders = spark.createDataFrame(rows, "order_id long, v string")
+    found = without_copies(orders, repeated_ids(orders)).collect()
+    assert sorted(map(str, found)) == sorted(map(str, unique_orders(orders).collect()))
+
+
+def test_exported_times_have_a_fraction_only_where_needed(spark):
+    texts = ["2024-01-02T03:04:00", "2024-01-02T03:04:05.120000"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("CAST(t AS timestamp_ntz) AS t")
+    folder = _fresh("times")
+    export_csv({"times": times}, folder)
+    lines = [r.value for r in spark.read.text(f"{folder}/times/v*").collect()]
+    assert sorted(x for x in lines if x != "t") == texts
+    back = read_enriched(spark, folder, "times", times.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, times.collect()))
+
+
 def test_malformed_export_field_fails_the_read(spark):
     root = _fresh("bad")
     table = os.path.join(root, "hubs_enriched")
