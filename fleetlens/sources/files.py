@@ -10,6 +10,8 @@ to names per file from that file's own header row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,25 +61,20 @@ def read_raw_order_files(spark: SparkSession, folder: str, headers: Mapping[str,
         .csv(folder)
         .select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_seq"))
     )
-    line = F.struct(*[f"c{i}" for i in range(width)])
-    first = raw.groupBy("_path").agg(F.min_by(line, F.col("_seq")).alias("_h"))
-    header_cols = [F.col(f"_h.c{i}").alias(f"h{i}") for i in range(width)]
-    first = first.select("_path", "_h", *header_cols)
-    found = [F.array_contains(F.array(*[F.col(f"h{i}") for i in range(width)]), F.lit(h)) for h in headers.values()]
-    all_found = found[0]
-    for f in found[1:]:
-        all_found = all_found & f
+    cells = F.array(*[f"c{i}" for i in range(width)])
+    at = [f"_at{i}" for i in range(width)]
+    # Where each expected header stands in a file: one small row per file, so that no line has to be shuffled to it.
+    first = raw.groupBy("_path").agg(F.min_by(cells, F.col("_seq")).alias("_h")).select(
+        "_path", *[F.array_position("_h", h).cast("int").alias(a) for h, a in zip(headers.values(), at)])
+    values = [F.get(cells, F.col(a) - 1) for a in at]
+    all_found = reduce(and_, [F.col(a) > 0 for a in at])
+    is_header = reduce(and_, [v.eqNullSafe(F.lit(h)) for v, h in zip(values, headers.values())])
     # The check is part of the row filter, which no column selection can drop.
     missing = F.raise_error(F.concat(F.lit("missing or incomplete header row in "), F.col("_path"))).cast("boolean")
-    data = raw.join(first, "_path").filter(F.when(all_found, ~line.eqNullSafe(F.col("_h"))).otherwise(missing))
-    data = data.withColumn("source_file", F.element_at(F.split(F.col("_path"), "/"), -1))
-
-    def bound(raw_header: str):
-        picks = [F.when(F.col(f"h{i}") == F.lit(raw_header), F.col(f"c{i}")) for i in range(width)]
-        value = F.coalesce(*picks)
-        return F.when(value != F.lit(""), value)
-
-    return data.select("source_file", *[bound(h).alias(name) for name, h in headers.items()])
+    data = raw.join(F.broadcast(first), "_path").filter(F.when(all_found, ~is_header).otherwise(missing))
+    return data.select(
+        F.element_at(F.split(F.col("_path"), "/"), -1).alias("source_file"),
+        *[F.when(v != F.lit(""), v).alias(name) for v, name in zip(values, headers)])
 
 
 CSV_OPTIONS = {
