@@ -133,3 +133,11 @@ def test_merge_is_idempotent(spark, sf_small):
     assert once.count() == twice.count()
     assert once.subtract(twice).isEmpty() and twice.subtract(once).isEmpty()
     assert once.groupBy("order_id").count().filter(F.col("count") > 1).isEmpty()
+
+
+def test_the_analysis_run_computes_its_correlation_matrix_once(spark, sf_tiny):
+    enriched = pipelines.build_enriched(spark, sf_tiny, _fresh("analysis"))
+    results = pipelines.notebook_analyses(spark, sf_tiny, enriched)
+    # Neither result reads the orders again.
+    assert results["correlation_matrix"].inputFiles() == results["top_correlations"].inputFiles() == []
+    assert results["correlation_matrix"].count() == 66 and results["top_correlations"].count() == 22
