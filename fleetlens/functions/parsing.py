@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# day/month/year with an optional time of day: groups day, month, year, hour, minute, second
+# day/month/year with an optional time of day: numbers day, month, year, hour, minute, second
 DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2})(?::([0-5]?\d))?)?$"
 WHOLE_NUMBER_PATTERN = r"^\d+$"
 DECIMAL_POINT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -35,23 +35,26 @@ def parse_whole_number(col: Column) -> Column:
 
 
 def parse_day_first(col: Column) -> Column:
-    """Day-first date with optional time, as ``timestamp_ntz``; NULL when it does not parse."""
+    """Day-first date with optional time, as ``timestamp_ntz``; NULL when it does not parse.
+
+    The numbers are taken from a matching text in one pass, which Spark shares between all the parts.
+    """
+    numbers = F.regexp_extract_all(F.when(col.rlike(DAY_FIRST_PATTERN), col), F.lit(r"\d+"), F.lit(0))
+
     def part(i: int) -> Column:
-        return F.regexp_extract(col, DAY_FIRST_PATTERN, i)
-
-    matched = col.rlike(DAY_FIRST_PATTERN)
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5))
-    second = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
-    ts = F.try_make_timestamp_ntz(
-        years=part(3).try_cast("int"),
-        months=part(2).try_cast("int"),
-        days=part(1).try_cast("int"),
-        hours=hour.try_cast("int"),
-        mins=minute.try_cast("int"),
-        secs=second.try_cast("decimal(16,6)"),
+        return F.get(numbers, F.lit(i))
+
+    def time_part(i: int) -> Column:
+        return F.coalesce(part(i), F.lit("0"))
+
+    return F.try_make_timestamp_ntz(
+        years=part(2).try_cast("int"),
+        months=part(1).try_cast("int"),
+        days=part(0).try_cast("int"),
+        hours=time_part(3).try_cast("int"),
+        mins=time_part(4).try_cast("int"),
+        secs=time_part(5).try_cast("decimal(16,6)"),
     )
-    return F.when(matched, ts)
 
 
 def parse_flag(col: Column) -> Column:

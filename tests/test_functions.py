@@ -45,6 +45,11 @@ def test_parse_day_first_dates(spark):
     assert dict(df.select(parse_day_first(F.col("s")).alias("t")).dtypes)["t"] == "timestamp_ntz"
 
 
+def test_a_date_text_is_searched_once_for_its_pattern_and_once_for_its_numbers(spark, capsys):
+    spark.range(1).select(F.col("id").cast("string").alias("s")).select(parse_day_first(F.col("s"))).explain("codegen")
+    assert capsys.readouterr().out.count(".matcher(") == 2
+
+
 def test_parse_flags_scores_numbers(spark):
     df = spark.createDataFrame(
         [(" TRUE", "5", " 42 ", "12.5"), ("false ", "n/a", "", "20,45"), ("1", "0", "ORD-1", ""),
